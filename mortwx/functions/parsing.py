@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with an optional sign, fraction and exponent
-# ("7", "12.0", "-3.25", "1e1", ".5"). Anything else is unparsable: this keeps
-# out Java-only spellings such as "1.5d", "0x10", "NaN" or "Infinity".
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# An optionally signed whole number, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Characters of a plain decimal number with an optional sign, fraction and
+# exponent ("7", "12.0", "-3.25", "1e1", ".5"). Text holding any other
+# character is unparsable; this keeps out spellings the JVM's number parser
+# would accept, such as "1.5d", "0x1p3", "NaN" or "Infinity". The parser itself
+# then rejects malformed arrangements such as "1e" or "+-1".
+DECIMAL_CHARACTERS = "0123456789.eE+-"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,9 +23,14 @@ def _col(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Trimmed text read as a decimal number; NULL when it is not one."""
+    """Trimmed text read as a decimal number; NULL when it is not one.
+
+    A character test and the cast replace a regular expression: both are
+    cheap per row, which matters on the billions of observations of a load.
+    """
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = F.translate(text, DECIMAL_CHARACTERS, "") == ""
+    return F.when(plain, text.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -39,9 +43,12 @@ def lenient_int(c: Column | str) -> Column:
 
 
 def strict_int(c: Column | str) -> Column:
-    """Text that is exactly an integer (surrounding spaces allowed); else NULL."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    """Text that is exactly an integer (surrounding spaces allowed); else NULL.
+
+    The checked cast accepts only an optional sign and ASCII digits, so
+    ``"12.7"``, ``"1e1"`` and ``"W07"`` give NULL.
+    """
+    return F.trim(_col(c)).try_cast("int")
 
 
 def left_of_dash(c: Column | str) -> Column:
@@ -51,7 +58,8 @@ def left_of_dash(c: Column | str) -> Column:
     """
     c = _col(c)
     head = F.substring_index(c, "-", 1)
-    return F.when(F.instr(c, "-") > 0, F.regexp_replace(head, "^Y", ""))
+    unprefixed = F.when(head.startswith("Y"), head.substr(F.lit(2), F.length(head))).otherwise(head)
+    return F.when(F.instr(c, "-") > 0, unprefixed)
 
 
 def right_of_dash(c: Column | str) -> Column:
@@ -76,7 +84,8 @@ def period_week(c: Column | str) -> Column:
 
 def period_week_lenient(c: Column | str) -> Column:
     """Like :func:`period_week`, but also accepts the ``W`` spelling (``2015-W07``)."""
-    return strict_int(F.regexp_replace(right_of_dash(c), "^W", ""))
+    text = F.trim(right_of_dash(c))
+    return strict_int(F.when(text.startswith("W"), text.substr(F.lit(2), F.length(text))).otherwise(text))
 
 
 def code_prefix(c: Column | str, n: int) -> Column:

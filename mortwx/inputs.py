@@ -27,14 +27,15 @@ folder of Parquet tables (one ``<name>.parquet`` each); the readers in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ("landed_files", "death_series", "weather_rows", "region_sheet", "calendar_span")
 
 
-@dataclass(frozen=True)
+@dataclass
 class RawInputs:
     """The five raw relations of one landing area."""
 
@@ -43,6 +44,24 @@ class RawInputs:
     weather_rows: DataFrame
     region_sheet: DataFrame
     calendar_span: DataFrame
+    _files: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def files(self, folder: str) -> DataFrame:
+        """``file_id`` of the files the loader of ``folder`` reads.
+
+        The selection of all folders is counted once; when the count proves it
+        small it is broadcast to the tasks that filter the inputs by file.
+        """
+        if folder not in self._files:
+            from mortwx.operators.joins import DEFAULT_BROADCAST_ROWS
+            from mortwx.operators.selection import selected
+
+            chosen = self.landed_files.where(selected()).select("file_id", "folder")
+            small = chosen.count() <= DEFAULT_BROADCAST_ROWS
+            for name in ("mortality", "weather", "nuts"):
+                ids = chosen.where(F.col("folder") == name).select("file_id")
+                self._files[name] = F.broadcast(ids) if small else ids
+        return self._files[folder]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawInputs":

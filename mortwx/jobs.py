@@ -21,7 +21,8 @@ from mortwx.operators import calendar as cal
 from mortwx.operators.mortality import MORTALITY_COLUMNS, mortality_rows
 from mortwx.operators.regions import missing_ancestors
 from mortwx.operators.selection import scan_folder as select_landed
-from mortwx.operators.weather import lines_of_selected_files, parse_weather
+from mortwx.operators.joins import DEFAULT_BROADCAST_ROWS, prove_small
+from mortwx.operators.weather import parse_weather
 from mortwx.plans import approx, climate, deaths, loads, marts, quality, reports
 from mortwx.sinks.files import write_report_csv
 from mortwx.sinks.tables import Warehouse, job_warehouse
@@ -56,7 +57,7 @@ class Landing:
 
     @cached_property
     def mortality_with_files(self) -> DataFrame:
-        return mortality_rows(self.raw.death_series, self.raw.landed_files, keep_file=True)
+        return mortality_rows(self.raw.death_series, self.raw.files("mortality"), keep_file=True)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -66,6 +67,26 @@ class Landing:
     def nuts(self) -> DataFrame:
         return loads.nuts_table(self.raw)
 
+    @cached_property
+    def nuts_is_small(self) -> bool:
+        """Whether a count proves the region dimension small enough to broadcast.
+
+        Every relation derived from the dimension by filters, projections and
+        distinct has at most as many rows, so one count covers all of them.
+        """
+        return self.nuts.count() <= DEFAULT_BROADCAST_ROWS
+
+    def bounded_by_nuts(self, df: DataFrame) -> DataFrame:
+        """``df``, derived from the region dimension without growing it, marked for
+        broadcast when the dimension is proven small."""
+        return F.broadcast(df) if self.nuts_is_small else df
+
+    @cached_property
+    def nuts_small(self) -> DataFrame:
+        """The region dimension for joins against fact rows that are not
+        aggregated first."""
+        return self.bounded_by_nuts(self.nuts)
+
     @cached_property
     def dates(self) -> DataFrame:
         return loads.dates_table(self.raw)
@@ -174,18 +195,16 @@ def report_deaths_weather(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Flagship report: the flagship country's weekly deaths per region beside the
     month's weather.
 
-    Only the country's series and the report's years are expanded from the
-    nested input: the region restriction drops whole series before the
-    observations are unpacked, and the year restriction filters inside each
-    series' array.
+    Only the country's series are expanded from the nested input: the region
+    restriction drops whole series before their observations are unpacked.
     """
     land = Landing(spark, inputs_dir)
-    codes = reports.country_region_codes(land.nuts, None, FLAGSHIP_COUNTRY_CODE)
+    codes = land.bounded_by_nuts(reports.country_region_codes(land.nuts, None, FLAGSHIP_COUNTRY_CODE))
     facts = mortality_rows(
-        land.raw.death_series, land.raw.landed_files, years=FLAGSHIP_YEARS, regions=codes
+        land.raw.death_series, land.raw.files("mortality"), regions=codes
     )
     return reports.deaths_weather_report(
-        facts, land.nuts, land.weather, land.bridge, None, FLAGSHIP_YEARS, FLAGSHIP_COUNTRY_CODE
+        facts, land.nuts, land.weather, land.bridge, None, FLAGSHIP_YEARS, codes=codes
     )
 
 
@@ -252,7 +271,7 @@ def bridge_month_differences(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def regions_missing_ancestors(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
-    return missing_ancestors(land.raw.region_sheet, land.raw.landed_files)
+    return missing_ancestors(land.raw.region_sheet, land.raw.files("nuts"))
 
 
 def unknown_region_codes(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -285,7 +304,7 @@ def reconcile_load_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def weather_duplicate_keys(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Key audit over every landed weather file, selected by the loader or not."""
     land = Landing(spark, inputs_dir)
-    weather_files = land.raw.landed_files.where(F.col("folder") == "weather").select("file_id")
+    weather_files = prove_small(land.raw.landed_files.where(F.col("folder") == "weather").select("file_id"))
     lines = land.raw.weather_rows.join(weather_files, "file_id", "left_semi")
     return climate.weather_duplicate_keys(parse_weather(lines, "file_id"))
 
@@ -309,7 +328,7 @@ def cube_total_consistency(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def provisional_share(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
-    observations = mortality_rows(land.raw.death_series, land.raw.landed_files, keep_status=True)
+    observations = mortality_rows(land.raw.death_series, land.raw.files("mortality"), keep_status=True)
     return deaths.provisional_share(observations, land.nuts)
 
 
@@ -390,7 +409,7 @@ def weather_anomaly(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def weather_monthly_by_country(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
-    return climate.weather_monthly_by_country(land.weather, land.nuts)
+    return climate.weather_monthly_by_country(land.weather, land.nuts_small)
 
 
 def weather_extremes(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -439,7 +458,7 @@ def approx_distinct_series(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
-    return approx.approx_temperature_quantiles(land.weather, land.nuts)
+    return approx.approx_temperature_quantiles(land.weather, land.nuts_small)
 
 
 def approx_top_regions(spark: SparkSession, inputs_dir: str) -> DataFrame:

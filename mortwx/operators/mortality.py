@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortwx.functions.parsing import lenient_int, period_week, period_week_lenient, period_year
-from mortwx.operators.joins import join_small
-from mortwx.operators.selection import selected_files
 
 # The ten leaf age bands the mortality load keeps.
 AGE_BANDS = (
@@ -55,10 +53,26 @@ def leaf_series(series: DataFrame) -> DataFrame:
     return series.where(is_leaf_sex() & is_leaf_age() & is_leaf_region())
 
 
-def series_of_selected_files(death_series: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Series rows of the mortality files the loader reads (by name suffix)."""
-    files = selected_files(landed_files, "mortality").select("file_id")
-    return join_small(death_series, files, "file_id", "left_semi")
+def series_of_files(death_series: DataFrame, files: DataFrame) -> DataFrame:
+    """Series rows of the given files (a relation of ``file_id``)."""
+    return death_series.join(files.select("file_id"), "file_id", "left_semi")
+
+
+def spread(df: DataFrame, reference: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input scan gives fewer
+    splits than that.
+
+    A few large row groups of nested series would otherwise leave most cores
+    idle while their observations are expanded. Rows are hashed on the series
+    key (file, region, sex, age), which needs no sort and keeps a region that
+    holds a large share of the series spread over its many sex and age cells.
+    Large inputs have enough splits and are left as they are, so no extra
+    shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if reference.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, "file_id", "geo", "sex", "age")
+    return df
 
 
 def observations(series: DataFrame, *keep: str) -> DataFrame:
@@ -96,40 +110,31 @@ MORTALITY_COLUMNS = ("year", "week", "nuts", "sex", "age", "number")
 
 def mortality_rows(
     death_series: DataFrame,
-    landed_files: DataFrame | None = None,
+    files: DataFrame | None = None,
     *,
     keep_file: bool = False,
     keep_status: bool = False,
     accept_w_weeks: bool = False,
-    years: tuple[int, int] | None = None,
     regions: DataFrame | None = None,
 ) -> DataFrame:
     """Leaf-level mortality rows: ``year, week, nuts, sex, age, number``.
 
-    Only series of selected files (when ``landed_files`` is given) and of leaf
-    cells are expanded; every observation of them gives one row, repeats
+    Only series of the given files (a relation of ``file_id``, when given) and
+    of leaf cells are expanded; every observation of them gives one row, repeats
     included. ``keep_file`` adds ``file_id`` and ``keep_status`` adds
     ``obs_status`` for lineage and audit queries.
 
-    ``years`` (lo inclusive, hi exclusive) and ``regions`` (a relation with a
-    ``nuts`` column) restrict the result before any observation is expanded:
-    series outside the regions are dropped whole, and observations outside the
-    years are filtered inside the array.
+    ``regions`` (a relation with a ``nuts`` column) restricts the result
+    before any observation is expanded: series outside the regions are
+    dropped whole.
     """
     series = death_series
-    if landed_files is not None:
-        series = series_of_selected_files(series, landed_files)
+    if files is not None:
+        series = series_of_files(series, files)
     series = leaf_series(series)
     if regions is not None:
-        series = join_small(series, regions.select(F.col("nuts").alias("geo")), "geo", "left_semi")
-    if years is not None:
-        lo, hi = years
-
-        def in_range(o: Column) -> Column:
-            y = period_year(o["time_period"])
-            return (y >= lo) & (y < hi)
-
-        series = series.withColumn("obs", F.filter("obs", in_range))
+        series = series.join(regions.select(F.col("nuts").alias("geo")), "geo", "left_semi")
+    series = spread(series, death_series)
     extra = (["file_id"] if keep_file else []) + (["obs_status"] if keep_status else [])
     obs = observations(series, "geo", "sex", "age", *(["file_id"] if keep_file else []))
     return parse_observations(obs, *extra, accept_w_weeks=accept_w_weeks)

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortwx.functions.parsing import code_prefix
-from mortwx.operators.joins import join_small
-from mortwx.operators.selection import selected_files
 
 # Ancestor levels: (name column, prefix length, stored column).
 ANCESTORS = (
@@ -24,9 +22,9 @@ ANCESTORS = (
 NUTS_COLUMNS = ("nuts_code", "country_name", "region_name", "province_name", "area_name")
 
 
-def lines_of_selected_files(region_sheet: DataFrame, landed_files: DataFrame) -> DataFrame:
-    files = selected_files(landed_files, "nuts").select("file_id")
-    return join_small(region_sheet, files, "file_id", "left_semi")
+def lines_of_files(region_sheet: DataFrame, files: DataFrame) -> DataFrame:
+    """Sheet lines of the given files (a relation of ``file_id``)."""
+    return region_sheet.join(files.select("file_id"), "file_id", "left_semi")
 
 
 def level_lines(sheet: DataFrame, name_column: str, key: str) -> DataFrame:
@@ -61,29 +59,29 @@ def flatten_regions(sheet: DataFrame) -> DataFrame:
     )
 
 
-def regions_table_rows(region_sheet: DataFrame, landed_files: DataFrame | None = None) -> DataFrame:
+def regions_table_rows(region_sheet: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """What the region load stores, before its key check."""
     sheet = region_sheet
-    if landed_files is not None:
-        sheet = lines_of_selected_files(sheet, landed_files)
+    if files is not None:
+        sheet = lines_of_files(sheet, files)
     return flatten_regions(sheet)
 
 
-def missing_ancestors(region_sheet: DataFrame, landed_files: DataFrame | None = None) -> DataFrame:
+def missing_ancestors(region_sheet: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Leaf lines the region load drops, with the absent levels named.
 
     ``missing`` lists ``country``, ``level_1``, ``level_2`` in that order, joined
     by commas. Ancestors are looked up within the leaf's own file.
     """
     sheet = region_sheet
-    if landed_files is not None:
-        sheet = lines_of_selected_files(sheet, landed_files)
+    if files is not None:
+        sheet = lines_of_files(sheet, files)
     rows = leaf_lines(sheet)
     flags = []
     for name_column, n, _ in ANCESTORS:
         present = level_lines(sheet, name_column, f"prefix_{n}").select("file_id", f"prefix_{n}").distinct()
         present = present.withColumn(f"has_{name_column}", F.lit(True))
-        rows = join_small(rows, present, ["file_id", f"prefix_{n}"], "left")
+        rows = rows.join(present, ["file_id", f"prefix_{n}"], "left")
         flags.append(F.when(F.col(f"has_{name_column}").isNull(), F.lit(name_column)))
     return rows.select(
         "file_id", "line_no", "code", F.concat_ws(",", *flags).alias("missing")

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortwx.functions.parsing import lenient_double, lenient_int
-from mortwx.operators.joins import join_small
-from mortwx.operators.selection import selected_files
 from mortwx.schemas import WEATHER_MEASURES
 
 # Stored measure -> raw line column (the CSV header names are NUTS, YEAR, MONTH,
@@ -23,10 +21,9 @@ MEASURE_SOURCES = {
 WEATHER_COLUMNS = ("year", "month", "nuts", *WEATHER_MEASURES)
 
 
-def lines_of_selected_files(weather_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Weather lines of the CSV files the loader reads."""
-    files = selected_files(landed_files, "weather").select("file_id")
-    return join_small(weather_rows, files, "file_id", "left_semi")
+def lines_of_files(weather_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Weather lines of the given files (a relation of ``file_id``)."""
+    return weather_rows.join(files.select("file_id"), "file_id", "left_semi")
 
 
 def parse_weather(lines: DataFrame, *keep: str, float32_measures: bool = False) -> DataFrame:
@@ -58,14 +55,14 @@ def weather_table_rows(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def weather_rows_loaded(
     weather_rows: DataFrame,
-    landed_files: DataFrame | None = None,
+    files: DataFrame | None = None,
     *keep: str,
     float32_measures: bool = False,
 ) -> DataFrame:
-    """What the weather load stores: one row per kept line of the selected files."""
+    """What the weather load stores: one row per kept line of the given files."""
     lines = weather_rows
-    if landed_files is not None:
-        lines = lines_of_selected_files(lines, landed_files)
+    if files is not None:
+        lines = lines_of_files(lines, files)
     return weather_table_rows(parse_weather(lines, *keep, float32_measures=float32_measures), *keep)
 
 

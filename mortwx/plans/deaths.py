@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from mortwx.functions.calendar import iso_weeks_in_year
 from mortwx.functions.parsing import code_prefix
-from mortwx.operators.joins import join_small, with_country
+from mortwx.operators.joins import with_country
 
-KNOWN_PERIOD = F.col("year").isNotNull() & F.col("week").isNotNull()
+def known_period():
+    """Rows whose period parsed into both a year and a week."""
+    return F.col("year").isNotNull() & F.col("week").isNotNull()
 
 
 def weekly_deaths_by_region(mortality: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def weekly_deaths_by_region(mortality: DataFrame) -> DataFrame:
 
     ``deaths`` is NULL when every number is NULL; repeated rows all count.
     """
-    return mortality.where(KNOWN_PERIOD).groupBy("nuts", "year", "week").agg(
+    return mortality.where(known_period()).groupBy("nuts", "year", "week").agg(
         F.sum("number").alias("deaths"), F.count(F.lit(1)).alias("rows")
     )
 
@@ -32,7 +34,7 @@ def weekly_deaths_by_region(mortality: DataFrame) -> DataFrame:
 def weekly_deaths_by_country(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
     """Deaths per country and week, unknown regions under a NULL country:
     ``country_name, year, week, deaths, regions``."""
-    per_region = mortality.where(KNOWN_PERIOD).groupBy("nuts", "year", "week").agg(
+    per_region = mortality.where(known_period()).groupBy("nuts", "year", "week").agg(
         F.sum("number").alias("deaths")
     )
     joined = with_country(per_region, nuts, "nuts", "left")
@@ -47,10 +49,10 @@ def monthly_deaths_by_region(mortality: DataFrame, bridge: DataFrame) -> DataFra
     Weeks missing from the bridge drop. One bridge month per week means each
     weekly total lands in exactly one month.
     """
-    per_week = mortality.where(KNOWN_PERIOD).groupBy("nuts", "year", "week").agg(
+    per_week = mortality.where(known_period()).groupBy("nuts", "year", "week").agg(
         F.sum("number").alias("deaths")
     )
-    monthly = join_small(per_week, bridge.select("year", "week", "month"), ["year", "week"])
+    monthly = per_week.join(bridge.select("year", "week", "month"), ["year", "week"])
     return monthly.groupBy("nuts", "year", "month").agg(
         F.sum("deaths").alias("deaths"), F.count(F.lit(1)).alias("weeks")
     )
@@ -93,7 +95,7 @@ def deaths_rollup_hierarchy(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
         F.sum("number").alias("deaths"), F.count(F.lit(1)).alias("rows")
     )
     codes = nuts.select(F.col("nuts_code").alias("nuts"))
-    per_region = join_small(per_region, codes, "nuts", "left_semi")
+    per_region = per_region.join(codes, "nuts", "left_semi")
     levels = F.array(
         *[
             F.struct(F.lit(level).alias("level"), (code_prefix("nuts", n) if n else F.lit("")).alias("code"))
@@ -194,7 +196,7 @@ def seasonal_week_profile(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
     Columns: ``country_name, week, avg_deaths, years``. Country-weeks whose
     numbers are all NULL are left out.
     """
-    per_region = mortality.where(KNOWN_PERIOD).groupBy("nuts", "year", "week").agg(
+    per_region = mortality.where(known_period()).groupBy("nuts", "year", "week").agg(
         F.sum("number").alias("deaths")
     )
     joined = with_country(per_region, nuts, "nuts", "inner")
@@ -251,7 +253,7 @@ def mortality_missing_weeks(mortality: DataFrame) -> DataFrame:
     Columns: ``nuts, year, expected, present, missing``; weeks outside 1 to the
     year's ISO week count are ignored.
     """
-    known = mortality.where(KNOWN_PERIOD & F.col("number").isNotNull())
+    known = mortality.where(known_period() & F.col("number").isNotNull())
     weeks = known.select("nuts", "year", "week").distinct()
     expected = iso_weeks_in_year(F.col("year"))
     valid_year = (F.col("year") >= 1) & (F.col("year") <= 9999)
@@ -271,7 +273,7 @@ def mortality_revisions(mortality_with_files: DataFrame) -> DataFrame:
     week, files, values, min_number, max_number``.
     """
     key = ["nuts", "sex", "age", "year", "week"]
-    per_file = mortality_with_files.where(KNOWN_PERIOD).select(*key, "file_id", "number").distinct()
+    per_file = mortality_with_files.where(known_period()).select(*key, "file_id", "number").distinct()
     per_key = per_file.groupBy(*key).agg(
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("number").alias("values"),

@@ -22,7 +22,7 @@ from mortwx.operators.mortality import MORTALITY_COLUMNS, mortality_rows
 from mortwx.operators.regions import regions_table_rows
 from mortwx.operators.selection import selected_files
 from mortwx.operators.weather import WEATHER_COLUMNS, weather_rows_loaded
-from mortwx.operators.joins import join_small
+from mortwx.operators.joins import join_small, prove_small
 from mortwx.schemas import KEYS
 from mortwx.sinks.tables import Warehouse, ensure_checkpoint_dir
 
@@ -52,15 +52,15 @@ class MissingInput(RuntimeError):
 
 
 def mortality_table(raw: RawInputs) -> DataFrame:
-    return mortality_rows(raw.death_series, raw.landed_files)
+    return mortality_rows(raw.death_series, raw.files("mortality"))
 
 
 def weather_table(raw: RawInputs) -> DataFrame:
-    return weather_rows_loaded(raw.weather_rows, raw.landed_files)
+    return weather_rows_loaded(raw.weather_rows, raw.files("weather"))
 
 
 def nuts_table(raw: RawInputs) -> DataFrame:
-    return regions_table_rows(raw.region_sheet, raw.landed_files)
+    return regions_table_rows(raw.region_sheet, raw.files("nuts"))
 
 
 def dates_table(raw: RawInputs) -> DataFrame:
@@ -194,13 +194,14 @@ def load_all(
 
 
 def files_landed(raw: RawInputs, folder: str, before: dt.datetime | None = None, since: dt.datetime | None = None) -> DataFrame:
-    """Landed-files rows of the selected files of ``folder`` in a landing-time window."""
-    files = raw.landed_files.join(selected_files(raw.landed_files, folder).select("file_id"), "file_id", "left_semi")
+    """``file_id`` of the selected files of ``folder`` landed in a time window,
+    marked for broadcast when a count proves them few."""
+    files = selected_files(raw.landed_files, folder)
     if before is not None:
         files = files.where(F.col("landed_at") < F.lit(before))
     if since is not None:
         files = files.where(F.col("landed_at") >= F.lit(since))
-    return files
+    return prove_small(files.select("file_id"))
 
 
 def latest_week(mortality: DataFrame) -> tuple[int, int] | None:
@@ -256,7 +257,7 @@ def reload_years(raw: RawInputs, warehouse: Warehouse, years: tuple[int, int]) -
     """
     lo, hi = years
     in_range = (F.col("year") >= lo) & (F.col("year") < hi)
-    fresh = mortality_rows(raw.death_series, raw.landed_files, years=years).where(in_range)
+    fresh = mortality_rows(raw.death_series, raw.files("mortality")).where(in_range)
     stored_years = {r["year"] for r in warehouse.read("mortality").where(in_range).select("year").distinct().collect()}
     fresh_years = {r["year"] for r in fresh.select("year").distinct().collect()}
     warehouse.replace_partitions("mortality", fresh)
@@ -290,7 +291,7 @@ MORTALITY_KEY = ["nuts", "sex", "age", "year", "week"]
 def mortality_latest_rows(raw: RawInputs) -> DataFrame:
     """Current death count per region, sex, age band and week, with the landing
     time and file of the delivery it comes from."""
-    rows = mortality_rows(raw.death_series, raw.landed_files, keep_file=True).where(
+    rows = mortality_rows(raw.death_series, raw.files("mortality"), keep_file=True).where(
         F.col("year").isNotNull() & F.col("week").isNotNull()
     )
     files = raw.landed_files.select("file_id", "landed_at")
@@ -301,7 +302,7 @@ def mortality_latest_rows(raw: RawInputs) -> DataFrame:
 def weather_latest_rows(raw: RawInputs) -> DataFrame:
     """One weather row per region-month from the latest delivery (latest landing
     time, then greatest file id, then greatest line)."""
-    lines = weather_rows_loaded(raw.weather_rows, raw.landed_files, "file_id", "line_no")
+    lines = weather_rows_loaded(raw.weather_rows, raw.files("weather"), "file_id", "line_no")
     lines = lines.where(F.col("month").isNotNull() & F.col("nuts").isNotNull())
     files = raw.landed_files.select("file_id", "landed_at")
     lines = join_small(lines, files, "file_id")
@@ -309,15 +310,16 @@ def weather_latest_rows(raw: RawInputs) -> DataFrame:
     return latest_values(lines, ["year", "month", "nuts"], ["landed_at", "file_id", "line_no"], measures)
 
 
-def upsert_table(warehouse: Warehouse, name: str, merged: DataFrame) -> DataFrame:
+def upsert_table(warehouse: Warehouse, name: str, merged: DataFrame, reads_table: bool) -> DataFrame:
     """Replace a current-values table with a merged result.
 
-    The merge reads the table it replaces, so the result is first checkpointed
-    to the session's checkpoint folder, which cuts the lineage back to the old
-    files before they are overwritten.
+    When the merge reads the table it replaces, the result is first
+    checkpointed to the session's checkpoint folder, which cuts the lineage
+    back to the old files before they are overwritten.
     """
-    ensure_checkpoint_dir(warehouse.spark, f"{warehouse.root}/_checkpoints")
-    merged = merged.checkpoint(eager=True)
+    if reads_table:
+        ensure_checkpoint_dir(warehouse.spark, f"{warehouse.root}/_checkpoints")
+        merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(warehouse.path(name))
     return warehouse.spark.read.parquet(warehouse.path(name))
 
@@ -327,7 +329,7 @@ def upsert_mortality_latest(raw: RawInputs, warehouse: Warehouse) -> DataFrame:
     name = "mortality_current"
     current = warehouse.spark.read.parquet(warehouse.path(name)) if warehouse.exists(name) else None
     merged = merge_latest(current, mortality_latest_rows(raw), MORTALITY_KEY, ["landed_at", "file_id"], ["number"])
-    stored = upsert_table(warehouse, name, merged)
+    stored = upsert_table(warehouse, name, merged, current is not None)
     return stored.select(*MORTALITY_COLUMNS)
 
 
@@ -338,6 +340,6 @@ def upsert_weather_latest(raw: RawInputs, warehouse: Warehouse) -> DataFrame:
     order = ["landed_at", "file_id", "line_no"]
     current = warehouse.spark.read.parquet(warehouse.path(name)) if warehouse.exists(name) else None
     merged = merge_latest(current, weather_latest_rows(raw), ["year", "month", "nuts"], order, measures)
-    stored = upsert_table(warehouse, name, merged)
+    stored = upsert_table(warehouse, name, merged, current is not None)
     return stored.select(*WEATHER_COLUMNS)
 

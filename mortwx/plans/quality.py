@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from mortwx.functions.parsing import code_prefix, lenient_int, period_week, period_year
 from mortwx.inputs import RawInputs
 from mortwx.operators.joins import join_small
-from mortwx.operators.mortality import is_leaf_age, is_leaf_sex, quarantine_reason, series_of_selected_files
+from mortwx.operators.mortality import is_leaf_age, is_leaf_region, is_leaf_sex, quarantine_reason, series_of_files
 from mortwx.operators.selection import selected_files
-from mortwx.operators.weather import lines_of_selected_files, parse_weather, unparsable_measure
+from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure
 
 
 def quarantined_series(raw: RawInputs) -> DataFrame:
@@ -19,7 +19,7 @@ def quarantined_series(raw: RawInputs) -> DataFrame:
 
     Columns: ``file_id, geo, sex, age, reason, observations``.
     """
-    series = series_of_selected_files(raw.death_series, raw.landed_files)
+    series = series_of_files(raw.death_series, raw.files("mortality"))
     flagged = series.select(
         "file_id", "geo", "sex", "age",
         quarantine_reason().alias("reason"),
@@ -35,7 +35,7 @@ def flagged_weather_lines(raw: RawInputs, nuts: DataFrame) -> DataFrame:
     kept line with a measure that is present but unparsable. ``region``: a kept
     line whose region is not in the dimension.
     """
-    lines = lines_of_selected_files(raw.weather_rows, raw.landed_files)
+    lines = lines_of_files(raw.weather_rows, raw.files("weather"))
     raw_measures = ["mean_max_t", "mean_min_t", "mean_avg", "mean_pre", "mean_snow"]
     parsed = parse_weather(lines, "file_id", "line_no", *[F.col(c).alias(c) for c in raw_measures])
     known = nuts.select(F.col("nuts_code").alias("nuts"), F.lit(True).alias("known")).distinct()
@@ -61,14 +61,12 @@ def reconcile_counts(raw: RawInputs) -> DataFrame:
 
     Columns: ``file_id, folder, rows_read, rows_stored``.
     """
-    from mortwx.operators.mortality import is_leaf_region
-
     leaf = is_leaf_region("geo") & is_leaf_sex("sex") & is_leaf_age("age")
-    series = series_of_selected_files(raw.death_series, raw.landed_files).groupBy("file_id").agg(
+    series = series_of_files(raw.death_series, raw.files("mortality")).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.sum(F.when(leaf, F.coalesce(F.size("obs"), F.lit(0))).otherwise(0)).cast("long").alias("rows_stored"),
     )
-    lines = lines_of_selected_files(raw.weather_rows, raw.landed_files).groupBy("file_id").agg(
+    lines = lines_of_files(raw.weather_rows, raw.files("weather")).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(lenient_int("year")).alias("rows_stored"),
     )
@@ -93,7 +91,7 @@ def unknown_region_codes(mortality: DataFrame, weather: DataFrame, nuts: DataFra
     parts = []
     for source, facts in (("mortality", mortality), ("weather", weather)):
         per_code = facts.groupBy("nuts").agg(F.count(F.lit(1)).alias("rows"))
-        unknown = join_small(per_code, codes, "nuts", "left_anti")
+        unknown = per_code.join(codes, "nuts", "left_anti")
         parts.append(unknown.select(F.lit(source).alias("source"), "nuts", "rows"))
     return parts[0].unionByName(parts[1])
 
@@ -105,7 +103,7 @@ def cube_total_consistency(raw: RawInputs, mortality: DataFrame) -> DataFrame:
     a leaf sex and age band, and a parsed year, week and value. Columns:
     ``geo, sex, age, year, week, reported, leaves, difference``.
     """
-    series = series_of_selected_files(raw.death_series, raw.landed_files)
+    series = series_of_files(raw.death_series, raw.files("mortality"))
     series = series.where(
         is_leaf_sex("sex") & is_leaf_age("age") & F.length("geo").between(2, 4)
     )

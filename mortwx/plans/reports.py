@@ -9,10 +9,10 @@ country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mortwx.operators.joins import join_small, with_country
+from mortwx.operators.joins import prove_small, with_country
 
 DEFAULT_COUNTRY = "Nederland"
 DEFAULT_YEARS = (2015, 2019)
@@ -65,12 +65,9 @@ def country_region_codes(
     carrying that exact name.
     """
     if country_code is not None:
-        names = (
-            nuts.where(F.substring("nuts_code", 1, 2) == country_code)
-            .select("country_name")
-            .distinct()
-        )
-        regions = nuts.join(names, "country_name", "left_semi")
+        has_code = F.max((F.substring("nuts_code", 1, 2) == country_code).cast("int"))
+        flagged = nuts.select("nuts_code", has_code.over(Window.partitionBy("country_name")).alias("named"))
+        regions = flagged.where(F.col("named") == 1)
     else:
         regions = nuts.where(F.col("country_name") == country)
     return regions.select(F.col("nuts_code").alias("nuts")).distinct()
@@ -87,7 +84,7 @@ def deaths_beside_weather(weekly: DataFrame, weather: DataFrame, bridge: DataFra
 
     Weeks missing from the bridge, and region-months without weather, drop.
     """
-    with_month = join_small(weekly, bridge.select("year", "week", "month"), ["year", "week"])
+    with_month = weekly.join(bridge.select("year", "week", "month"), ["year", "week"])
     measures = weather.select(
         "year", "month", "nuts", *[F.col(src).alias(dst) for src, dst in REPORT_MEASURES.items()]
     )
@@ -102,6 +99,7 @@ def deaths_weather_report(
     country: str | None = DEFAULT_COUNTRY,
     years: tuple[int, int] = DEFAULT_YEARS,
     country_code: str | None = None,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """One country's weekly deaths per leaf region beside the month's weather.
 
@@ -110,12 +108,15 @@ def deaths_weather_report(
     ``years[1]`` exclusive. Deaths are summed per (year, week, region) before
     the bridge adds the month: the bridge holds one month per week, so this
     equals summing per (year, month, week, region) after it, on far fewer rows.
+    ``codes`` may pass the country's region codes already computed (and marked
+    for broadcast) by the caller.
     """
     lo, hi = years
-    codes = country_region_codes(nuts, country, country_code)
+    if codes is None:
+        codes = prove_small(country_region_codes(nuts, country, country_code))
     in_range = (F.col("year") >= lo) & (F.col("year") < hi)
-    facts = join_small(mortality.where(in_range), codes, "nuts", "left_semi")
-    local_weather = join_small(weather.where(in_range), codes, "nuts", "left_semi")
+    facts = mortality.where(in_range).join(codes, "nuts", "left_semi")
+    local_weather = weather.where(in_range).join(codes, "nuts", "left_semi")
     rows = deaths_beside_weather(weekly_totals(facts), local_weather, bridge)
     return rows.select(
         "year", "month", "week", "nuts", "totalmort", *REPORT_MEASURES.values()
