@@ -69,6 +69,8 @@ def spread(df: DataFrame, reference: DataFrame) -> DataFrame:
     Large inputs have enough splits and are left as they are, so no extra
     shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if reference.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism, "file_id", "geo", "sex", "age")

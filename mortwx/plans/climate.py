@@ -69,10 +69,22 @@ def weather_monthly_by_country(weather: DataFrame, nuts: DataFrame) -> DataFrame
 def weather_extremes(weather: DataFrame) -> DataFrame:
     """Hottest and coldest month of each region and year; ties go to the earlier month.
 
-    Columns: ``nuts, year, hottest_month, max_t, coldest_month, min_t``.
+    Columns: ``nuts, year, hottest_month, max_t, coldest_month, min_t``. A
+    line whose month did not parse loses every tie, so its NULL month is
+    reported only when it alone holds the extreme. One aggregation of
+    ``max``/``min`` over (value, month rank) structs finds both extremes.
     """
-    hot = F.when(F.col("mean_maxT").isNotNull(), F.struct(F.col("mean_maxT").alias("t"), (-F.col("month")).alias("m")))
-    cold = F.when(F.col("mean_minT").isNotNull(), F.struct(F.col("mean_minT").alias("t"), F.col("month").alias("m")))
+    month = F.col("month")
+    # rank of the month in a tie: earlier months first, an unknown month last
+    tie = F.when(month.isNull(), F.lit(1)).otherwise(F.lit(0))
+    hot = F.when(
+        F.col("mean_maxT").isNotNull(),
+        F.struct(F.col("mean_maxT").alias("t"), (-tie).alias("known"), (-month).alias("m")),
+    )
+    cold = F.when(
+        F.col("mean_minT").isNotNull(),
+        F.struct(F.col("mean_minT").alias("t"), tie.alias("known"), month.alias("m")),
+    )
     per_year = weather.groupBy("nuts", "year").agg(F.max(hot).alias("hot"), F.min(cold).alias("cold"))
     return per_year.where(F.col("hot").isNotNull() & F.col("cold").isNotNull()).select(
         "nuts",
@@ -100,15 +112,18 @@ def impute_missing_weather(weather: DataFrame) -> DataFrame:
     The imputed value is the mean of the neighbouring months that have the
     measure, or the one present; values already there stay. A range frame over
     a month index picks exactly the calendar neighbours, so a gap in the record
-    is never bridged. Adds ``imputed``, the number of measures filled.
+    is never bridged. A row without a region or month has no neighbours. Adds
+    ``imputed``, the number of measures filled.
     """
+    placed = F.col("nuts").isNotNull() & F.col("month").isNotNull()
     index = F.col("year") * 12 + F.col("month")
     by_region = Window.partitionBy("nuts").orderBy(index)
     previous = by_region.rangeBetween(-1, -1)
     following = by_region.rangeBetween(1, 1)
     columns, filled = [], []
     for m in WEATHER_MEASURES:
-        before, after = F.max(m).over(previous), F.max(m).over(following)
+        before = F.when(placed, F.max(m).over(previous))
+        after = F.when(placed, F.max(m).over(following))
         neighbours = F.when(before.isNotNull() & after.isNotNull(), (before + after) / 2).otherwise(
             F.coalesce(before, after)
         )

@@ -26,6 +26,11 @@ def available() -> list[str]:
     )
 
 
+def statement(body: str) -> str:
+    """A complete statement: the shared definitions, then ``body``."""
+    return f"WITH\n{_read('base')}\nSELECT * FROM (\n{body}\n) AS reference"
+
+
 def reference_sql(name: str) -> str:
-    """A complete statement: the shared definitions, then the job's query."""
-    return f"WITH\n{_read('base')}\nSELECT * FROM (\n{_read(name)}\n) AS reference"
+    """The statement of the job called ``name``."""
+    return statement(_read(name))
