@@ -46,6 +46,12 @@ class RawInputs:
     calendar_span: DataFrame
     _files: dict = field(default_factory=dict, repr=False, compare=False)
 
+    def __setattr__(self, name, value):
+        # a new inventory invalidates the file selection derived from the old one
+        if name == "landed_files":
+            self.__dict__.get("_files", {}).clear()
+        super().__setattr__(name, value)
+
     def files(self, folder: str) -> DataFrame:
         """``file_id`` of the files the loader of ``folder`` reads.
 
