@@ -23,7 +23,7 @@ from mortwx.operators.regions import missing_ancestors
 from mortwx.operators.selection import scan_folder as select_landed
 from mortwx.operators.joins import DEFAULT_BROADCAST_ROWS, prove_small
 from mortwx.operators.weather import parse_weather
-from mortwx.plans import approx, climate, deaths, loads, marts, quality, reports
+from mortwx.plans import approx, climate, deaths, loads, marts, models, quality, reports
 from mortwx.sinks.files import write_report_csv
 from mortwx.sinks.tables import Warehouse, job_warehouse
 
@@ -463,3 +463,22 @@ def approx_temperature_quantiles(spark: SparkSession, inputs_dir: str) -> DataFr
 
 def approx_top_regions(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return approx.approx_top_regions(Landing(spark, inputs_dir).mortality)
+
+
+# --- models -----------------------------------------------------------------------
+
+
+def predict_deaths_from_weather(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Predicted weekly deaths per region for 2014-2018 from a model trained up to 2013."""
+    return models.predict_deaths_from_weather(Landing(spark, inputs_dir).mart)
+
+
+def forecast_weekly_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """The next four weeks of deaths per region after its last observed week."""
+    land = Landing(spark, inputs_dir)
+    return models.forecast_weekly_deaths(models.weekly_series(land.mortality, land.weather, land.bridge))
+
+
+def climate_region_clusters(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Leaf regions grouped into four clusters of similar monthly climate."""
+    return models.climate_region_clusters(Landing(spark, inputs_dir).weather)
