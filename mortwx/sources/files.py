@@ -163,6 +163,41 @@ def read_death_series(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_death_series_split(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """As :func:`read_death_series`, for XML files too large for one task.
+
+    The XML source reads each file in one task. Here files are read as text
+    records ending at each closing series tag, so a large file splits across
+    tasks like any text file; each record is cut back to its series element,
+    closed again and parsed with ``from_xml`` against the declared schema.
+    Series written as one self-closing element are not supported.
+    """
+    close = f"</{XML_ROW_TAG}>"
+    records = spark.read.option("lineSep", close).text(paths)
+    start = F.instr("value", f"<{XML_ROW_TAG}")
+    element = F.concat(F.expr(f"substr(value, instr(value, '<{XML_ROW_TAG}'))"), F.lit(close))
+    parsed = records.where(start > 0).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.from_xml(element, XML_SERIES, {"rowTag": XML_ROW_TAG}).alias("s"),
+    )
+    obs = F.transform(
+        F.col("s").getField("data:Obs"),
+        lambda o: F.struct(
+            o["_TIME_PERIOD"].alias("time_period"),
+            o["_OBS_VALUE"].alias("obs_value"),
+            o["_OBS_STATUS"].alias("obs_status"),
+        ),
+    )
+    return parsed.select(
+        file_id(F.col("path")).alias("file_id"),
+        F.col("s._geo").alias("geo"),
+        F.col("s._sex").alias("sex"),
+        F.col("s._age").alias("age"),
+        F.col("s._freq").alias("freq"),
+        obs.alias("obs"),
+    )
+
+
 def _split_csv(value: Column, width: int) -> Column:
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(value, schema, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
@@ -188,13 +223,17 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str], columns: dict[st
     return values.select("file_id", "line_no", *picked)
 
 
-def raw_inputs(spark: SparkSession, root: str, calendar_span: DataFrame) -> RawInputs:
+def raw_inputs(
+    spark: SparkSession, root: str, calendar_span: DataFrame, split_large_xml: bool = False
+) -> RawInputs:
     """The raw relations of a landing root of real files. Only files a load
-    would select are parsed; ``calendar_span`` supplies the calendar settings."""
+    would select are parsed; ``calendar_span`` supplies the calendar settings.
+    ``split_large_xml`` reads the XML series with :func:`read_death_series_split`."""
     root = root.rstrip("/")
+    series_reader = read_death_series_split if split_large_xml else read_death_series
     return RawInputs(
         landed_files=landed_files(spark, root),
-        death_series=read_death_series(spark, f"{root}/mortality/*xml"),
+        death_series=series_reader(spark, f"{root}/mortality/*xml"),
         weather_rows=read_csv_lines(spark, f"{root}/weather/*csv", WEATHER_HEADERS),
         region_sheet=read_csv_lines(spark, f"{root}/nuts/*csv", REGION_HEADERS),
         calendar_span=calendar_span,

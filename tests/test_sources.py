@@ -89,3 +89,26 @@ def test_inventory_lists_files_with_csv_headers(spark, tmp_path):
     # ids agree between the listing and the scans of the same files
     series_ids = {r["file_id"] for r in files.read_death_series(spark, f"{root}/mortality/*xml").select("file_id").distinct().collect()}
     assert series_ids == {got["a.xml"]["file_id"]}
+
+
+def test_large_xml_splits_across_tasks_with_the_same_series(spark, tmp_path):
+    # made-up series: many regions, one file large enough to span several splits
+    series = [
+        (1, f"QA{i:03d}", "MF"[i % 2], "Y10-19", "W", fixtures.obs(*[(f"2015-{w:02d}", str(i + w)) for w in range(1, 30)]))
+        for i in range(1500)
+    ]
+    folder = tmp_path / "big"
+    folder.mkdir()
+    (folder / "big.xml").write_text(_xml(series), encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        split = files.read_death_series_split(spark, str(folder / "big.xml"))
+        assert split.rdd.getNumPartitions() > 1
+        got = compare.spark_rows(split.select("geo", "sex", F.size("obs"), F.col("obs")[28]["obs_value"]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    whole = files.read_death_series(spark, str(folder / "big.xml"))
+    expected = compare.spark_rows(whole.select("geo", "sex", F.size("obs"), F.col("obs")[28]["obs_value"]))
+    assert len(got) == 1500
+    assert compare.diff(got, expected) == ""
