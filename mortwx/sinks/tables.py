@@ -32,6 +32,16 @@ LAYOUTS = {
 }
 
 
+# Declared lengths of text columns in the stored tables' DDL; inserts through
+# the catalog reject longer values. A region code is at most 5 characters, a
+# sex 1 and an age band 6.
+TEXT_LENGTHS = {
+    "mortality": {"nuts": 5, "sex": 1, "age": 6},
+    "weather": {"nuts": 5},
+    "nuts": {"nuts_code": 5},
+}
+
+
 class Warehouse:
     """A folder of stored tables, addressed by table name."""
 
@@ -116,6 +126,39 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
 
+    def create_tables(self, database: str | None = None) -> list[str]:
+        """Create the four typed catalog tables over this warehouse's folders if
+        they are absent, each named prefix + table name; returns their names.
+
+        Text columns are declared ``VARCHAR(n)``, so an over-long code inserted
+        through the catalog (``INSERT INTO``, ``insertInto``) is rejected.
+        Mortality is partitioned by year, which the catalog lists last: insert
+        by column name, never by position.
+        """
+        created = []
+        for name, schema in SCHEMAS.items():
+            lengths = TEXT_LENGTHS.get(name, {})
+            cols = []
+            for f in schema.fields:
+                kind = f"VARCHAR({lengths[f.name]})" if f.name in lengths else f.dataType.simpleString()
+                cols.append(f"`{f.name}` {kind}")
+            partition_by, _ = LAYOUTS.get(name, ((), ()))
+            ident = f"`{database}`.`{self.prefix}{name}`" if database else f"`{self.prefix}{name}`"
+            partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {ident} ({', '.join(cols)}) USING parquet{partitioned} "
+                f"LOCATION '{self.path(name)}'"
+            )
+            created.append(ident)
+        return created
+
+    def drop_tables(self, database: str | None = None) -> None:
+        """Drop the four catalog tables if present. They are external, so their
+        folders stay; :meth:`replace` is what clears a table's rows."""
+        for name in SCHEMAS:
+            ident = f"`{database}`.`{self.prefix}{name}`" if database else f"`{self.prefix}{name}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+
     def register(self, name: str, view: str | None = None) -> str:
         """Expose a stored table to SQL as a temporary view; returns the view name."""
         view = view or f"{self.prefix}{name}"

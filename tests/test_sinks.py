@@ -32,3 +32,26 @@ def test_jdbc_round_trip_on_embedded_derby(spark):
     write_jdbc(df, url, "WEATHER_T", props, mode="overwrite", num_partitions=2)
     back = read_jdbc_query(spark, url, "SELECT COUNT(*) AS N, MAX(\"t\") AS M FROM WEATHER_T", props).first()
     assert (back["N"], back["M"]) == (2, 13.0)
+
+
+def test_catalog_tables_are_typed_and_reject_over_long_codes(spark, tmp_path):
+    import pytest
+
+    from mortwx.sinks.tables import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), prefix="t1_")
+    names = warehouse.create_tables()
+    try:
+        assert names == ["`t1_mortality`", "`t1_weather`", "`t1_nuts`", "`t1_dates`"]
+        spark.sql("INSERT INTO t1_weather VALUES (2015, 3, 'NL111', 1.0, 0.5, 0.75, 2.0, 0.0)")
+        with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH|exceeds"):
+            spark.sql("INSERT INTO t1_weather VALUES (2015, 4, 'NL1111', 1.0, 0.5, 0.75, 2.0, 0.0)")
+        spark.sql("INSERT INTO t1_mortality (year, week, nuts, sex, age, number) VALUES (2015, 3, 'NL111', 'M', 'Y10-19', 4)")
+        assert warehouse.read("mortality").collect()[0]["number"] == 4
+        assert warehouse.read("weather").count() == 1
+        # creating again leaves existing tables alone
+        warehouse.create_tables()
+        assert spark.table("t1_weather").count() == 1
+    finally:
+        warehouse.drop_tables()
+    assert warehouse.read("weather").count() == 1
