@@ -339,6 +339,12 @@ def weekly_deaths_by_region(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return deaths.weekly_deaths_by_region(Landing(spark, inputs_dir).mortality)
 
 
+def weekly_deaths_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Weekly deaths per region counting each cell's latest delivery once."""
+    land = Landing(spark, inputs_dir)
+    return deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw))
+
+
 def weekly_deaths_by_country(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
     return deaths.weekly_deaths_by_country(land.mortality, land.nuts)
@@ -474,9 +480,11 @@ def predict_deaths_from_weather(spark: SparkSession, inputs_dir: str) -> DataFra
 
 
 def forecast_weekly_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    """The next four weeks of deaths per region after its last observed week."""
+    """The next four weeks of deaths per region after its last observed week,
+    learned from each region's weekly deaths counted from current cell values."""
     land = Landing(spark, inputs_dir)
-    return models.forecast_weekly_deaths(models.weekly_series(land.mortality, land.weather, land.bridge))
+    weekly = deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw))
+    return models.forecast_weekly_deaths(models.weekly_series(weekly, land.weather, land.bridge))
 
 
 def climate_region_clusters(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -31,6 +31,19 @@ def weekly_deaths_by_region(mortality: DataFrame) -> DataFrame:
     )
 
 
+def weekly_deaths_current(latest: DataFrame) -> DataFrame:
+    """Deaths per leaf region and week from the current count of each cell.
+
+    ``latest`` holds one row per region, sex, age band and week with the count
+    of its latest delivery, so a week delivered again with revised counts is
+    counted once. Columns: ``nuts, year, week, deaths, cells``; ``deaths`` is
+    NULL when every current count is NULL.
+    """
+    return latest.groupBy("nuts", "year", "week").agg(
+        F.sum("number").alias("deaths"), F.count(F.lit(1)).alias("cells")
+    )
+
+
 def weekly_deaths_by_country(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
     """Deaths per country and week, unknown regions under a NULL country:
     ``country_name, year, week, deaths, regions``."""

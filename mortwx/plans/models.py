@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortwx.functions.calendar import iso_week_year, iso_weekday, iso_weeks_in_year
-from mortwx.plans.deaths import weekly_deaths_by_region
 
 # Weather measures of the deaths-beside-weather rows.
 MART_MEASURES = ("mean_maxt", "mean_mint", "mean_avgt", "precipitation", "snow")
@@ -180,17 +179,15 @@ def week_of_index(index: Column) -> tuple[Column, Column]:
     return iso_week_year(monday), F.weekofyear(monday)
 
 
-def weekly_series(mortality: DataFrame, weather: DataFrame, bridge: DataFrame) -> DataFrame:
+def weekly_series(weekly: DataFrame, weather: DataFrame, bridge: DataFrame) -> DataFrame:
     """Weekly deaths per region on real ISO weeks, with the month's mean
     temperature where measured: ``nuts, year, week, idx, deaths, temperature``.
 
-    Counts are summed per region and week first (partial aggregation before
-    the shuffle), so a region holding a large share of the rows yields at
-    most one row per week.
+    ``weekly`` holds deaths per ``nuts, year, week``, already summed (partial
+    aggregation before the shuffle), so a region holding a large share of the
+    fact rows yields at most one row per week here.
     """
-    weekly = weekly_deaths_by_region(mortality).where(
-        F.col("deaths").isNotNull() & F.col("week").between(F.lit(1), iso_weeks_in_year("year"))
-    )
+    weekly = weekly.where(F.col("deaths").isNotNull() & F.col("week").between(F.lit(1), iso_weeks_in_year("year")))
     months = weekly.join(bridge, ["year", "week"], "left")
     temps = weather.select("year", "month", "nuts", F.col("mean_avgT").alias("temperature"))
     with_temp = months.join(temps, ["year", "month", "nuts"], "left")
