@@ -25,7 +25,7 @@ from mortwx.operators.joins import DEFAULT_BROADCAST_ROWS, prove_small
 from mortwx.operators.weather import parse_weather
 from mortwx.plans import approx, climate, deaths, loads, marts, models, quality, reports
 from mortwx.sinks.files import write_report_csv
-from mortwx.sinks.tables import Warehouse, job_warehouse
+from mortwx.sinks.tables import Warehouse, ensure_checkpoint_dir, job_warehouse
 
 # The country of the flagship report, selected by the code of its regions.
 FLAGSHIP_COUNTRY_CODE = "QA"
@@ -102,6 +102,11 @@ class Landing:
     def warehouse(self, job: str) -> Warehouse:
         return job_warehouse(self.spark, self.inputs_dir, job)
 
+    def checkpoints(self, job: str) -> str:
+        """The session's checkpoint folder, set under the job's warehouse only
+        when the session names none."""
+        return ensure_checkpoint_dir(self.spark, f"{self.warehouse(job).root}/_checkpoints")
+
 
 # --- sources and loads ------------------------------------------------------
 
@@ -476,17 +481,22 @@ def approx_top_regions(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def predict_deaths_from_weather(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Predicted weekly deaths per region for 2014-2018 from a model trained up to 2013."""
-    return models.predict_deaths_from_weather(Landing(spark, inputs_dir).mart)
+    land = Landing(spark, inputs_dir)
+    land.checkpoints("predict_deaths_from_weather")
+    return models.predict_deaths_from_weather(land.mart)
 
 
 def forecast_weekly_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """The next four weeks of deaths per region after its last observed week,
     learned from each region's weekly deaths counted from current cell values."""
     land = Landing(spark, inputs_dir)
+    land.checkpoints("forecast_weekly_deaths")
     weekly = deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw))
     return models.forecast_weekly_deaths(models.weekly_series(weekly, land.weather, land.bridge))
 
 
 def climate_region_clusters(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Leaf regions grouped into four clusters of similar monthly climate."""
-    return models.climate_region_clusters(Landing(spark, inputs_dir).weather)
+    land = Landing(spark, inputs_dir)
+    land.checkpoints("climate_region_clusters")
+    return models.climate_region_clusters(land.weather)

@@ -38,6 +38,19 @@ EPOCH_MONDAY = "1970-01-05"
 DEFAULT_SEED = 17
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """A model input written once to the session's checkpoint folder.
+
+    Fits pass over their input many times; reading the written aggregate
+    instead of recomputing it from the raw tables each time keeps every pass
+    cheap and cuts the lineage a lost executor would replay. Without a
+    checkpoint folder the input is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def season(week: Column | str) -> tuple[Column, Column]:
     """Sine and cosine of a week number's position in the year."""
     w = F.col(week) if isinstance(week, str) else week
@@ -109,7 +122,7 @@ def predict_deaths_from_weather(
 
     Columns: ``year, week, nuts, actual, predicted``.
     """
-    rows = mart.where(F.col("totalmort").isNotNull())
+    rows = materialized(mart.where(F.col("totalmort").isNotNull()))
     train = rows.where(F.col("year") <= train_until)
     test = rows.where(F.col("year").between(*test_years))
     fit_part = train.where(F.col("year") <= train_until - validation_years)
@@ -276,6 +289,7 @@ def forecast_weekly_deaths(series: DataFrame, horizon: int = 4, model=None) -> D
 
     Columns: ``nuts, origin_year, origin_week, horizon, year, week, forecast``.
     """
+    series = materialized(series)
     assembler, fitted = model or fit_forecaster(series, horizon)
     features = _origin_features(series, horizon).where(F.col("idx") == F.col("last_idx"))
     stacked = _stack_horizons(features, horizon)
@@ -344,7 +358,7 @@ def climate_region_clusters(weather: DataFrame, k: int = 4, seed: int = DEFAULT_
     Spark ML. Columns: ``nuts, cluster, months_measured, mean_temperature,
     mean_precipitation, distance`` (to the cluster centre, standardised units).
     """
-    profiles = climate_profiles(weather)
+    profiles = materialized(climate_profiles(weather))
     inputs = [f"t{m}" for m in range(1, 13)] + [f"p{m}" for m in range(1, 13)]
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(profiles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
