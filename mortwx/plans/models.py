@@ -8,9 +8,8 @@ and scoring run as distributed Spark ML jobs. The only values that reach the
 driver are a handful of scalars (training means, validation errors).
 
 Regions differ in size by orders of magnitude, so the regression models learn
-a region's deaths *relative to its own level* and weight each row by that
-level: the weighted absolute error of the relative label then equals the
-absolute error in deaths, and one model serves small and large regions alike.
+a region's deaths *relative to its own level*, and one model serves small and
+large regions alike.
 """
 
 from __future__ import annotations
@@ -87,12 +86,11 @@ def _fit_relative_gbt(train: DataFrame, features: list[str], seed: int) -> tuple
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
         featuresCol="features",
-        labelCol="ratio",
-        weightCol="scale",
+        labelCol="log_ratio",
         lossType="absolute",
-        maxIter=40,
+        maxIter=60,
         maxDepth=5,
-        stepSize=0.2,
+        stepSize=0.1,
         seed=seed,
     )
     return assembler, gbt.fit(assembler.transform(train))
@@ -111,11 +109,12 @@ def predict_deaths_from_weather(
     ``mart`` holds the deaths-beside-weather rows (one per region and week).
     Training uses years up to ``train_until``, testing the inclusive range
     ``test_years``. The region enters through its training mean and median
-    (target encoding); a gradient-boosted tree model learns the ratio of a
-    week's deaths to the region's median from the five measures (NULL allowed,
-    with a missing flag), the week's season and the two levels, with absolute
-    loss weighted by the median, which makes the loss the absolute error in
-    deaths. The last ``validation_years`` training years are first held out to
+    (target encoding); a gradient-boosted tree model with absolute loss learns
+    the logarithm of a week's deaths relative to the region's median from the
+    five measures (NULL allowed, with a missing flag), the week's season and
+    the two levels. Working in relative terms lets one model serve regions of
+    any size, and the logarithm keeps weeks delivered twice from dominating.
+    The last ``validation_years`` training years are first held out to
     choose, by mean absolute error there, between the model, the per-region
     median and the per-region mean. Regions without training rows use the
     overall training mean.
@@ -131,13 +130,12 @@ def predict_deaths_from_weather(
     def prepare(df: DataFrame, levels: DataFrame, overall: float, means: dict) -> tuple[DataFrame, list[str]]:
         df = df.join(levels, "nuts", "left").withColumn("level", F.coalesce("level", F.lit(overall)))
         df = df.withColumn("typical", F.coalesce("typical", F.col("level")))
-        df = df.withColumn("scale", F.greatest(F.col("typical"), F.lit(1.0)))
-        df = df.withColumn("ratio", F.col("totalmort") / F.col("scale"))
+        df = df.withColumn("log_typical", F.log1p(F.greatest(F.col("typical"), F.lit(0.0))))
+        df = df.withColumn("log_ratio", F.log1p(F.greatest(F.col("totalmort"), F.lit(0))) - F.col("log_typical"))
         sin_w, cos_w = season("week")
         df = df.withColumn("week_sin", sin_w).withColumn("week_cos", cos_w)
         df = df.withColumn("week_f", F.col("week").cast("double"))
         df = df.withColumn("log_level", F.log1p(F.greatest("level", F.lit(0.0))))
-        df = df.withColumn("log_typical", F.log1p("scale"))
         df, measure_cols = _with_filled_measures(df, means)
         return df, ["week_f", "week_sin", "week_cos", "log_level", "log_typical", *measure_cols]
 
@@ -156,7 +154,7 @@ def predict_deaths_from_weather(
             return prepared_score.withColumn("model", F.col("level"))
         assembler, model = _fit_relative_gbt(prepared_fit, features, seed)
         scored = model.transform(assembler.transform(prepared_score))
-        return scored.withColumn("model", F.col("prediction") * F.col("scale"))
+        return scored.withColumn("model", F.expm1(F.col("prediction") + F.col("log_typical")))
 
     choice = "model"
     if held_out.limit(1).count() and fit_part.limit(1).count():
@@ -218,8 +216,8 @@ def _origin_features(series: DataFrame, horizon: int) -> DataFrame:
     of the next ``horizon`` weeks, all from windows over one partitioning by
     region and one ordering by week index.
 
-    ``scale`` is the mean of the region's last 52 weeks up to the origin; lags
-    and the same week a year before each target are taken relative to it.
+    ``scale`` is the mean of the region's last four weeks up to the origin;
+    lags and the same week a year before each target are taken relative to it.
     """
     by_region = Window.partitionBy("nuts").orderBy("idx")
 
@@ -270,8 +268,9 @@ FORECAST_FEATURES = [
 def fit_forecaster(series: DataFrame, horizon: int = 4):
     """Fit the weekly forecaster on every origin whose targets are known.
 
-    A weighted linear model of the ratio of deaths ``k`` weeks ahead to the
-    region's recent level, from the recent weeks, the same week a year before,
+    A linear model of the ratio of deaths ``k`` weeks ahead to the region's
+    recent level, each row weighted by that level so the squared error counts
+    in deaths, from the recent weeks, the same week a year before,
     the season, the step and the recent temperature. Its normal equations
     aggregate in one distributed pass, whatever the number of rows.
     """
