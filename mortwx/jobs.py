@@ -373,6 +373,12 @@ def excess_mortality(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return deaths.excess_mortality(Landing(spark, inputs_dir).mortality)
 
 
+def excess_mortality_by_country(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Weekly excess deaths per country against the five previous years."""
+    land = Landing(spark, inputs_dir)
+    return deaths.excess_mortality_by_country(land.mortality, land.nuts)
+
+
 def rolling_deaths_4week(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return deaths.rolling_deaths_4week(Landing(spark, inputs_dir).mortality)
 

@@ -121,18 +121,19 @@ def deaths_rollup_hierarchy(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
     )
 
 
-def excess_mortality(mortality: DataFrame, baseline_years: int = 5) -> DataFrame:
-    """Weekly excess deaths against the mean of the same week in prior years.
-
-    Columns: ``nuts, year, week, deaths, baseline, excess, prior_years``. The
-    baseline is the mean of the non-NULL weekly deaths of the same region and
-    week in the ``baseline_years`` years before; a range frame over ``year``
-    picks exactly those years whatever is missing.
+def excess_over_prior_years(weekly: DataFrame, key: str, baseline_years: int = 5) -> DataFrame:
+    """Excess of each week's deaths over the mean of the same ``key`` and week in
+    the ``baseline_years`` years before.
+
+    ``weekly`` holds ``<key>, year, week, deaths`` with non-NULL deaths. A range
+    frame over ``year`` picks exactly those years whatever is missing; each
+    window partition holds one key's week across the years, so it stays small
+    however the rows are spread over keys. Columns: ``<key>, year, week,
+    deaths, baseline, excess, prior_years``.
     """
-    weekly = weekly_deaths_by_region(mortality).where(F.col("deaths").isNotNull())
-    prior = Window.partitionBy("nuts", "week").orderBy("year").rangeBetween(-baseline_years, -1)
+    prior = Window.partitionBy(key, "week").orderBy("year").rangeBetween(-baseline_years, -1)
     with_base = weekly.select(
-        "nuts",
+        key,
         "year",
         "week",
         "deaths",
@@ -140,11 +141,31 @@ def excess_mortality(mortality: DataFrame, baseline_years: int = 5) -> DataFrame
         F.count("deaths").over(prior).cast("int").alias("prior_years"),
     )
     return with_base.select(
-        "nuts", "year", "week", "deaths", "baseline",
+        key, "year", "week", "deaths", "baseline",
         (F.col("deaths") - F.col("baseline")).alias("excess"), "prior_years",
     )
 
 
+def excess_mortality(mortality: DataFrame, baseline_years: int = 5) -> DataFrame:
+    """Weekly excess deaths per region against the mean of the same week in the
+    ``baseline_years`` prior years: ``nuts, year, week, deaths, baseline,
+    excess, prior_years``."""
+    weekly = weekly_deaths_by_region(mortality).where(F.col("deaths").isNotNull())
+    return excess_over_prior_years(weekly, "nuts", baseline_years)
+
+
+def excess_mortality_by_country(mortality: DataFrame, nuts: DataFrame, baseline_years: int = 5) -> DataFrame:
+    """Weekly excess deaths per country against the mean of the same week in the
+    ``baseline_years`` prior years, regions unknown to the dimension under a
+    NULL country: ``country_name, year, week, deaths, baseline, excess,
+    prior_years, excess_share`` (excess relative to the baseline, NULL when
+    the baseline is NULL or 0)."""
+    weekly = weekly_deaths_by_country(mortality, nuts).where(F.col("deaths").isNotNull())
+    excess = excess_over_prior_years(weekly.select("country_name", "year", "week", "deaths"), "country_name", baseline_years)
+    share = F.when(F.col("baseline") != 0, F.col("excess") / F.col("baseline"))
+    return excess.withColumn("excess_share", share)
+
+
 def rolling_deaths_4week(mortality: DataFrame, weeks: int = 4) -> DataFrame:
     """Moving total over a region's last ``weeks`` weekly rows present in the data.
 
