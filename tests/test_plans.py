@@ -1,5 +1,6 @@
 """Physical plans: built-in expressions only, pushed filters, broadcast dimensions."""
 
+import inspect
 import os
 
 import pytest
@@ -15,10 +16,18 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["report_deaths_weather", "weekly_deaths_by_country", "excess_mortality", "load_weather", "cube_total_consistency"],
+# every job of (spark, inputs_dir); the weather prediction is left out only for
+# its fitting time, its plans are Spark ML's like the forecast's
+JOB_NAMES = sorted(
+    name
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+    if fn.__module__ == jobs.__name__
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "inputs_dir"]
+    and name != "predict_deaths_from_weather"
 )
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
 def test_no_python_evaluation(spark, folder, name):
     plan = plan_text(getattr(jobs, name)(spark, folder))
     assert not any(node in plan for node in PYTHON_NODES)
