@@ -32,22 +32,23 @@ def _xml(series) -> str:
     return "\n".join(out) + "\n"
 
 
+def _field(header_name: str) -> str:
+    """The line column read from a CSV header name."""
+    lookup = {v.lower(): k for k, v in {**files.WEATHER_HEADERS, **files.REGION_HEADERS}.items()}
+    return lookup[header_name.lower()]
+
+
 def _csv(header: str, rows, fields) -> str:
-    names = header.split(",")
+    """A CSV file with ``header`` and the given lines, each value in its header's column."""
     buf = io.StringIO()
     writer = csv.writer(buf, lineterminator="\n")
     buf.write(header + "\n")
     for row in sorted(rows, key=lambda r: r[1]):
         values = dict(zip(fields, row[2:]))
-        writer.writerow(["" if values.get(n.lower() if n.lower() in values else _field(n)) is None else values[_field(n)] for n in names])
+        writer.writerow(["" if values[_field(n)] is None else values[_field(n)] for n in header.split(",")])
     return buf.getvalue()
 
 
-def _field(header_name: str) -> str:
-    lookup = {v.lower(): k for k, v in {**files.WEATHER_HEADERS, **files.REGION_HEADERS}.items()}
-    return lookup[header_name.lower()]
-
-
 def write_files(root):
     """A landing root of XML and CSV files holding the hand-made fixture rows."""
     for fid, (folder, name, header) in NAMES.items():
