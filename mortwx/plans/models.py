@@ -154,7 +154,8 @@ def predict_deaths_from_weather(
             return prepared_score.withColumn("model", F.col("level"))
         assembler, model = _fit_relative_gbt(prepared_fit, features, seed)
         scored = model.transform(assembler.transform(prepared_score))
-        return scored.withColumn("model", F.expm1(F.col("prediction") + F.col("log_typical")))
+        predicted = F.expm1(F.col("prediction") + F.col("log_typical"))
+        return scored.withColumn("model", F.greatest(predicted, F.lit(0.0)))
 
     choice = "model"
     if held_out.limit(1).count() and fit_part.limit(1).count():
@@ -198,7 +199,9 @@ def weekly_series(weekly: DataFrame, weather: DataFrame, bridge: DataFrame) -> D
     aggregation before the shuffle), so a region holding a large share of the
     fact rows yields at most one row per week here.
     """
-    weekly = weekly.where(F.col("deaths").isNotNull() & F.col("week").between(F.lit(1), iso_weeks_in_year("year")))
+    # years outside 1..9999 have no calendar date; the CASE keeps make_date away from them
+    weeks = F.when(F.col("year").between(1, 9999), iso_weeks_in_year("year"))
+    weekly = weekly.where(F.col("deaths").isNotNull() & F.col("week").between(F.lit(1), weeks))
     months = weekly.join(bridge, ["year", "week"], "left")
     temps = weather.select("year", "month", "nuts", F.col("mean_avgT").alias("temperature"))
     with_temp = months.join(temps, ["year", "month", "nuts"], "left")
