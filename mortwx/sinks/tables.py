@@ -73,6 +73,12 @@ class Warehouse:
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         partition_by, sort_by = LAYOUTS.get(name, ((), ()))
+        if partition_by:
+            # Without this, every task writes one file per partition value it
+            # holds: tasks times years small files. The rebalance groups rows by
+            # year into tasks that adaptive execution sizes evenly, splitting a
+            # large year over several tasks, so each writes few, full files.
+            df = df.hint("rebalance", *partition_by)
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         return df, partition_by
