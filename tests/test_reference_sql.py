@@ -12,7 +12,7 @@ from mortwx.plans.sql import available, statement
 NAMES = available()
 
 # Jobs that store a keyed table refuse input that breaks the key; these
-# statements count the breaking rows the reference derives.
+# statements count the breaking rows the reference statements derive.
 KEY_BREAKS = {
     "weather": """SELECT count(*) FROM (SELECT year, month, nuts, count(*) AS n FROM weather GROUP BY year, month, nuts)
                   WHERE n > 1 OR month IS NULL OR nuts IS NULL""",
