@@ -200,7 +200,9 @@ def read_death_series_split(spark: SparkSession, paths: str | list[str]) -> Data
 
 def _split_csv(value: Column, width: int) -> Column:
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(value, schema, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    # quotes inside a quoted field are doubled, as spreadsheet tools write them
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv(value, schema, options)
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 

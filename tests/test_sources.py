@@ -113,3 +113,28 @@ def test_large_xml_splits_across_tasks_with_the_same_series(spark, tmp_path):
     expected = compare.spark_rows(whole.select("geo", "sex", F.size("obs"), F.col("obs")[28]["obs_value"]))
     assert len(got) == 1500
     assert compare.diff(got, expected) == ""
+
+
+def test_csv_values_survive_quotes_commas_and_spaces(spark, tmp_path):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up cell texts: commas, doubled quotes, padding, no-break spaces, Greek letters
+    text = st.text(alphabet=st.sampled_from(list('ab ," λ9-')), min_size=1, max_size=8)
+    counter = iter(range(10_000))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(st.tuples(text, text), min_size=1, max_size=6))
+    def check(rows):
+        folder = tmp_path / f"csv{next(counter)}"
+        folder.mkdir()
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator="\n")
+        writer.writerow(["Country", "Code 2021"])
+        writer.writerows(rows)
+        (folder / "x.csv").write_text(buf.getvalue(), encoding="utf-8")
+        got = files.read_csv_lines(spark, str(folder / "x.csv"), {"code": "Code 2021", "country": "Country"})
+        back = sorted((r["line_no"], r["code"], r["country"]) for r in got.collect())
+        assert back == [(i + 2, code, country) for i, (country, code) in enumerate(rows)]
+
+    check()
