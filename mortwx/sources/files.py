@@ -213,7 +213,11 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str], columns: dict[st
     lines = numbered_lines(spark, paths)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id",
-        F.transform(F.split("value", ","), lambda h: F.lower(F.regexp_replace(F.trim(h), '^"|"$', ""))).alias("names"),
+        # a byte-order mark, surrounding spaces and quotes are not part of a name
+        F.transform(
+            F.split(F.regexp_replace("value", "^\uFEFF", ""), ","),
+            lambda h: F.lower(F.regexp_replace(F.trim(h), '^"|"$', "")),
+        ).alias("names"),
     )
     width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     data = lines.where(F.col("line_no") > 1).join(prove_small(headers), "file_id")
