@@ -327,8 +327,7 @@ def mortality_missing_weeks(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 
 def cube_total_consistency(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    land = Landing(spark, inputs_dir)
-    return quality.cube_total_consistency(land.raw, land.mortality)
+    return quality.cube_total_consistency(Landing(spark, inputs_dir).raw)
 
 
 def provisional_share(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -96,17 +96,23 @@ def unknown_region_codes(mortality: DataFrame, weather: DataFrame, nuts: DataFra
     return parts[0].unionByName(parts[1])
 
 
-def cube_total_consistency(raw: RawInputs, mortality: DataFrame) -> DataFrame:
+def cube_total_consistency(raw: RawInputs) -> DataFrame:
     """The source cube's regional totals against the leaf counts loaded beneath them.
 
     Aggregate cells are observations of series with a 2- to 4-character region,
-    a leaf sex and age band, and a parsed year, week and value. Columns:
-    ``geo, sex, age, year, week, reported, leaves, difference``.
+    a leaf sex and age band, and a parsed year, week and value; leaf counts are
+    the loaded rows (5-character regions) of the same sex, age and week.
+
+    One scan and one expansion of the series serve both sides. Values are
+    summed per own region, sex, age and week; an aggregate region's sum then
+    goes to its own cell and a leaf's to the cells of its 2-, 3- and
+    4-character ancestors, where one more aggregation adds up each side. Both
+    aggregations are partial before their shuffle, and a region holding many
+    rows is spread over its sexes, ages and weeks. Columns: ``geo, sex, age, year, week,
+    reported, leaves, difference``.
     """
     series = series_of_files(raw.death_series, raw.files("mortality"))
-    series = series.where(
-        is_leaf_sex("sex") & is_leaf_age("age") & F.length("geo").between(2, 4)
-    )
+    series = series.where(is_leaf_sex("sex") & is_leaf_age("age") & F.length("geo").between(2, 5))
     obs = series.select("geo", "sex", "age", F.inline("obs"))
     cells = obs.select(
         "geo", "sex", "age",
@@ -114,18 +120,21 @@ def cube_total_consistency(raw: RawInputs, mortality: DataFrame) -> DataFrame:
         period_week("time_period").alias("week"),
         lenient_int("obs_value").alias("value"),
     ).where(F.col("year").isNotNull() & F.col("week").isNotNull() & F.col("value").isNotNull())
-    reported = cells.groupBy("geo", "sex", "age", "year", "week").agg(F.sum("value").alias("reported"))
-
-    leaves = mortality.where(F.col("year").isNotNull() & F.col("week").isNotNull()).groupBy(
-        "nuts", "sex", "age", "year", "week"
-    ).agg(F.sum("number").alias("deaths"))
-    prefixes = F.array(*[code_prefix("nuts", n) for n in (2, 3, 4)])
-    rolled = leaves.select("sex", "age", "year", "week", "deaths", F.explode(prefixes).alias("geo"))
-    rolled = rolled.groupBy("geo", "sex", "age", "year", "week").agg(F.sum("deaths").alias("leaves"))
-
-    joined = reported.join(rolled, ["geo", "sex", "age", "year", "week"], "left")
+    # sum per own region first, so the routing below expands one row per
+    # region, sex, age and week rather than one per observation
+    own = cells.groupBy("geo", "sex", "age", "year", "week").agg(F.sum("value").alias("value"))
+    leaf = is_leaf_region("geo")
+    targets = F.when(leaf, F.array(*[code_prefix("geo", n) for n in (2, 3, 4)])).otherwise(F.array("geo"))
+    routed = own.select(
+        F.explode(targets).alias("cell"), "sex", "age", "year", "week",
+        F.when(~leaf, F.col("value")).alias("reported_part"),
+        F.when(leaf, F.col("value")).alias("leaf_part"),
+    )
+    per_cell = routed.groupBy("cell", "sex", "age", "year", "week").agg(
+        F.sum("reported_part").alias("reported"), F.sum("leaf_part").alias("leaves")
+    )
     leaves_sum = F.coalesce(F.col("leaves"), F.lit(0)).cast("long")
-    return joined.select(
-        "geo", "sex", "age", "year", "week", "reported", leaves_sum.alias("leaves"),
+    return per_cell.where(F.col("reported").isNotNull()).select(
+        F.col("cell").alias("geo"), "sex", "age", "year", "week", "reported", leaves_sum.alias("leaves"),
         (F.col("reported") - leaves_sum).alias("difference"),
     )
