@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from mortwx.functions.parsing import code_prefix, lenient_int, period_week, period_year
 from mortwx.inputs import RawInputs
 from mortwx.operators.joins import join_small
-from mortwx.operators.mortality import is_leaf_age, is_leaf_region, is_leaf_sex, quarantine_reason, series_of_files
+from mortwx.operators.mortality import (
+    is_leaf_age,
+    is_leaf_region,
+    is_leaf_sex,
+    quarantine_reason,
+    series_of_files,
+    spread,
+)
 from mortwx.operators.selection import selected_files
 from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure
 
@@ -113,7 +120,7 @@ def cube_total_consistency(raw: RawInputs) -> DataFrame:
     """
     series = series_of_files(raw.death_series, raw.files("mortality"))
     series = series.where(is_leaf_sex("sex") & is_leaf_age("age") & F.length("geo").between(2, 5))
-    obs = series.select("geo", "sex", "age", F.inline("obs"))
+    obs = spread(series, raw.death_series).select("geo", "sex", "age", F.inline("obs"))
     cells = obs.select(
         "geo", "sex", "age",
         period_year("time_period").alias("year"),
