@@ -54,6 +54,9 @@ XML_SERIES = StructType(
 
 XML_ROW_TAG = "data:Series"
 
+# Values are kept byte for byte: a code with a trailing space is not a leaf code.
+XML_OPTIONS = {"rowTag": XML_ROW_TAG, "ignoreSurroundingSpaces": "false"}
+
 # Columns of a weather line and the CSV header names they are read from.
 WEATHER_HEADERS = {
     "nuts": "NUTS",
@@ -144,7 +147,7 @@ def landed_files(spark: SparkSession, root: str, folders=FOLDERS) -> DataFrame:
 def read_death_series(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per series element of the XML files at ``paths``:
     ``file_id, geo, sex, age, freq, obs``."""
-    xml = spark.read.format("xml").option("rowTag", XML_ROW_TAG).schema(XML_SERIES).load(paths)
+    xml = spark.read.format("xml").options(**XML_OPTIONS).schema(XML_SERIES).load(paths)
     obs = F.transform(
         F.col("`data:Obs`"),
         lambda o: F.struct(
@@ -178,7 +181,7 @@ def read_death_series_split(spark: SparkSession, paths: str | list[str]) -> Data
     element = F.concat(F.expr(f"substr(value, instr(value, '<{XML_ROW_TAG}'))"), F.lit(close))
     parsed = records.where(start > 0).select(
         F.col("_metadata.file_path").alias("path"),
-        F.from_xml(element, XML_SERIES, {"rowTag": XML_ROW_TAG}).alias("s"),
+        F.from_xml(element, XML_SERIES, XML_OPTIONS).alias("s"),
     )
     obs = F.transform(
         F.col("s").getField("data:Obs"),

@@ -138,3 +138,13 @@ def test_csv_values_survive_quotes_commas_and_spaces(spark, tmp_path):
         assert back == [(i + 2, code, country) for i, (country, code) in enumerate(rows)]
 
     check()
+
+
+def test_xml_attributes_survive_escaping(spark, tmp_path):
+    # made-up region codes and values holding characters XML must escape
+    odd = ["Q&A1", "<QB>", 'Q"C', "Q'D ", "ΚΑ1", "  "]
+    series = [(1, geo, "M", "Y10-19", "W", fixtures.obs(("2015-01", f"{i}&{geo}"))) for i, geo in enumerate(odd)]
+    (tmp_path / "x.xml").write_text(_xml(series), encoding="utf-8")
+    for reader in (files.read_death_series, files.read_death_series_split):
+        got = sorted((r["geo"], r["obs"][0]["obs_value"]) for r in reader(spark, str(tmp_path / "x.xml")).collect())
+        assert got == sorted((geo, f"{i}&{geo}") for i, geo in enumerate(odd))
