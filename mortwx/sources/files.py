@@ -101,10 +101,11 @@ def _folder_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the text files at ``paths``: ``file_id, line_no, value``.
 
-    A split's lines come in file order, so ordering a file's lines by the
-    split's start and the position within the task numbers them from 1.
-    The numbering window holds one file per group; CSV files stay far below a
-    task's memory.
+    A file may be read as several splits. Within a task, rows get consecutive
+    positions in reading order, so a line's place in its split is its position
+    minus the split's first position. A split's offset in its file is the
+    number of lines of the file's earlier splits, taken from one small row
+    per split. No step gathers a whole file into one task, however large it is.
     """
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
@@ -112,10 +113,15 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("pos"),
         "value",
     )
-    order = Window.partitionBy("path").orderBy("start", "pos")
-    return lines.select(
+    splits = lines.groupBy("path", "start").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    numbered = lines.join(prove_small(offsets), ["path", "start"])
+    return numbered.select(
         file_id(F.col("path")).alias("file_id"),
-        F.row_number().over(order).cast("int").alias("line_no"),
+        (F.col("offset") + F.col("pos") - F.col("first") + 1).cast("int").alias("line_no"),
         F.col("value"),
     )
 

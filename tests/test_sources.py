@@ -148,3 +148,18 @@ def test_xml_attributes_survive_escaping(spark, tmp_path):
     for reader in (files.read_death_series, files.read_death_series_split):
         got = sorted((r["geo"], r["obs"][0]["obs_value"]) for r in reader(spark, str(tmp_path / "x.xml")).collect())
         assert got == sorted((geo, f"{i}&{geo}") for i, geo in enumerate(odd))
+
+
+def test_lines_of_a_file_read_in_many_splits_are_numbered_in_order(spark, tmp_path):
+    # made-up weather lines, each carrying its own line number in the note column
+    lines = ["NUTS,YEAR,MONTH,NOTE"] + [f"QA111,2000,1,line {i}" for i in range(2, 30_002)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        got = files.read_csv_lines(spark, str(tmp_path / "big.csv"), {"note": "NOTE"})
+        assert got.rdd.getNumPartitions() > 1 or spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 1
+        wrong = got.where(F.concat(F.lit("line "), F.col("line_no").cast("string")) != F.col("note"))
+        assert got.count() == 30_000 and wrong.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
