@@ -1,7 +1,7 @@
 """Words, word hashes and shingles of whole texts, computed on Arrow string buffers.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form feed and
-carriage return. A-Z hash like a-z. All functions work on a slice of texts at once
+carriage return. All functions work on a slice of texts at once
 (``slices``), so memory is bounded by one slice or one long text, never by a partition.
 """
 
@@ -15,8 +15,11 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# White space, control characters and ASCII punctuation: what stands between plain words.
+MARKS = np.zeros(256, bool)
+MARKS[[k for k in range(128) if not chr(k).isalnum()]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -33,7 +36,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_CODES[65:91] = _CODES[97:123]
+_FOLDED = _CODES.copy()
+_FOLDED[65:91] = _CODES[97:123]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -68,23 +72,40 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         first = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and per text the index of its first word (one more at the end)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and per text the index of its first word (one more at the end).
+
+    ``between`` tells which bytes part words.
+    """
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     space = np.ones(len(data) + 2, bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = between[data]
     inside = ~space[1:-1]
     starts = np.flatnonzero(inside & (space[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside & (space[2:] | edge[1:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, the same wherever the word stands."""
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors from which :func:`run_hashes` gets the hash of any run of bytes."""
     powers, inverses = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverses
+
+
+def run_hashes(prefixes: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, the same wherever the run stands."""
+    sums, inverses = prefixes
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, the same wherever the word stands; A-Z count as a-z if ``fold``."""
+    powers, inverses = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED if fold else _CODES)[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
