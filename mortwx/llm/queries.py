@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortwx.llm import contamination, jaccard, lengths, packing, quality, rans, substrings, toxicity
+from mortwx.llm import contamination, jaccard, lengths, packing, personal, quality, rans, substrings, toxicity
 from mortwx.llm.storage import shared_folder
 
 
@@ -61,3 +61,17 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     rans.write_token_files(_table(spark, tables_dir, "documents"), path)
     read = rans.read_token_files(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, and the spans as text and as a hash."""
+    found = personal.personal_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+    def named(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = named(F.filter("spans", lambda s: s["kind"] != "secret"))
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(fixed, 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))

@@ -138,3 +138,19 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(scored, "doc_id long, score double, worst_score double, worst_sentence string")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``most``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [np.zeros(0)]
+            for _, _, data, offsets in words.slices(batch.column(place)):
+                hashes, which, owner, _, _ = sentences(data, offsets)
+                scores.append(_either(shared.value.log_odds(hashes, which, len(owner)), owner, len(offsets) - 1))
+            yield batch.filter(pa.array(np.concatenate(scores) < most))
+
+    return docs.mapInArrow(kept, docs.schema)
