@@ -10,7 +10,8 @@ which parts nothing; the first level therefore picks the pivots by shared rare s
 2. Two sets that are similar enough must share one of the first few shingles of each in
    that order (any fixed order will do). All documents with such a shingle fall into the
    region of its pivot, the least document among them.
-3. Documents whose sizes rule out every partner in a region leave it.
+3. Documents leave a region where their sizes or short parity sketches rule out every
+   partner, so the texts of few documents travel.
 4. Regions too large for one task are joined against several pivots first: documents
    linked to the pivots of one group are one component already, so only the others meet
    the rest of the region, in blocks of bounded size.
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from mortwx.llm import words
 from mortwx.llm.graph import components
 from mortwx.llm.storage import saved
+from mortwx.operators.joins import join_small
 
 # Counters in the shingle frequency table (one byte each where it is broadcast).
 CELL_BITS = 22
@@ -42,6 +44,9 @@ CELL_BITS = 22
 REGION_SHINGLES = 1 << 22
 # Pivots that a large region is joined against before it is cut.
 PIVOTS = 16
+# Members of a region whose sketches are compared with each other; larger regions keep all members.
+REGION_SKETCHES = 1 << 13
+SIGNED = "doc_id long, n_shingles long, set_id binary, rare array<long>, sketch binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,6 +62,16 @@ def set_key(values: np.ndarray) -> bytes:
     return b"".join(int(words.mix(values ^ np.uint64(seed)).sum(dtype=np.uint64)).to_bytes(8, "big") for seed in (1, 2))
 
 
+def parity_sketch(values: np.ndarray) -> bytes:
+    """One bit per hash bucket: whether it holds an odd number of shingles.
+
+    Two sketches differ in no more bits than their sets have shingles apart. The number of
+    buckets is a power of two of about half the set's size, 256 at least.
+    """
+    buckets = 1 << max(8, (len(values) // 2).bit_length())
+    return np.packbits(np.bincount((values & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1, bitorder="little").tobytes()
+
+
 def _cells(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -99,7 +114,7 @@ def _signatures(ranks, size: int, percent: int) -> Callable:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.frombuffer(ranks.value, np.uint8)
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, sketches = [], [], [], []
             for _, values, bounds in shingle_sets(batch.column(1), size):
                 for a, b in zip(bounds, bounds[1:]):
                     own = values[a:b]
@@ -108,16 +123,43 @@ def _signatures(ranks, size: int, percent: int) -> Callable:
                     sizes.append(len(own))
                     keys.append(set_key(own) if len(own) else None)
                     rare.append(own[order].view(np.int64))
+                    sketches.append(parity_sketch(own) if len(own) else None)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
-                ["doc_id", "n_shingles", "set_id", "rare"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "rare", "sketch"],
             )
 
     return signed
 
 
+def _with_partner(percent: int) -> Callable:
+    """The members of a region whose sketch and size allow a link to another member."""
+
+    def kept(region: pa.Table) -> pa.Table:
+        region = region.sort_by("n_shingles")
+        sizes = region["n_shingles"].to_numpy()
+        sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in region["sketch"].combine_chunks()]
+        possible = np.zeros(len(sizes), bool)
+        ends = np.searchsorted(sizes, 100 * sizes // percent, "right")  # behind the largest partner of each
+        for width in {len(x) for x in sketches}:  # a partner's sketch is as wide or twice as wide
+            rows = np.flatnonzero([len(x) in (width, 2 * width) for x in sketches])
+            exact = np.array([len(sketches[r]) == width for r in rows])
+            bits = np.stack([x if len(x) == width else x[:width] ^ x[width:] for x in (sketches[r] for r in rows)])
+            for k, row in enumerate(rows):
+                last = np.searchsorted(rows, ends[row])
+                if last > k + 1:
+                    apart = np.bitwise_count(bits[k + 1 : last] ^ bits[k]).sum(axis=1, dtype=np.int64)
+                    near = apart * (100 + percent) <= (sizes[rows[k + 1 : last]] + sizes[row]) * (100 - percent)
+                    near &= exact[k] | exact[k + 1 : last]
+                    possible[rows[k + 1 : last][near]] = True
+                    possible[row] |= near.any()
+        return region.select(["region", "key", "n_shingles"]).filter(pa.array(possible))
+
+    return kept
+
+
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The component of each set, as the index of one member, under links of ``percent`` similarity.
 
@@ -242,7 +284,7 @@ def similar_groups(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs, shingle_words))
-    signed = saved(docs.mapInArrow(_signatures(ranks, shingle_words, percent), "doc_id long, n_shingles long, set_id binary, rare array<long>"))
+    signed = saved(docs.mapInArrow(_signatures(ranks, shingle_words, percent), SIGNED))
 
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     rare = signed.where("set_id is not null").select(F.xxhash64("set_id").alias("key"), "n_shingles", F.explode("rare").alias("shingle"))
@@ -253,12 +295,18 @@ def similar_groups(
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / (math.log(100 / percent) + 1e-9))
     reach = near.withColumn("band", F.explode(F.array(band, band + 1)))
     partners = reach.groupBy("region", "band").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x != y").select("region", "band")
-    near = reach.join(partners, ["region", "band"]).select("region", "key", "n_shingles").distinct()
+    near = reach.join(partners, ["region", "band"]).select("region", "key").distinct()
+    sketches = signed.where("set_id is not null").groupBy(F.xxhash64("set_id").alias("key")).agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    near = saved(near.join(near.groupBy("region").count(), "region").join(sketches, "key"))
+    small = near.where(F.col("count") <= REGION_SKETCHES).select("region", "key", "n_shingles", "sketch")
+    kept = small.groupBy("region").applyInArrow(_with_partner(percent), "region long, key long, n_shingles long")
+    near = kept.union(near.where(F.col("count") > REGION_SKETCHES).select("region", "key", "n_shingles"))
+    near = saved(near)
     weights = near.groupBy("region").agg(F.sum("n_shingles").alias("weight"))
-    near = saved(near.join(weights, "region"))
+    near = near.join(weights, "region")
 
     texts = docs.mapInArrow(_once(shingle_words), "key_set binary, text string").withColumn("key", F.xxhash64("key_set"))
-    members = near.join(texts, "key").select("region", "key", "n_shingles", "weight", "text")
+    members = join_small(texts, near, "key").select("region", "key", "n_shingles", "weight", "text")
     links = (
         members.where(F.col("weight") <= region_shingles).select("region", "text")
         .groupBy("region").applyInArrow(_region_links(shingle_words, percent), "a binary, b binary")
