@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group linked by 80 per cent shared five-word shingles."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()))  # written, so the numbers hold in every pass
     groups = jaccard.similar_groups(numbered, shingle_words=5, percent=80, id_col="_row")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
     return numbered.join(prove_small(saved(copies)), "_row", "left_anti").drop("_row")
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     items = contamination.benchmark_questions(spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     found = contamination.contaminated(numbered, items, id_col="_row").select(F.col("doc_id").alias("_row")).distinct()
     return numbered.join(prove_small(saved(found)), "_row", "left_anti").drop("_row")
 

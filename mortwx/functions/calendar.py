@@ -28,7 +28,13 @@ def iso_week_year(d: Column | str) -> Column:
 
 
 def iso_weeks_in_year(year: Column | str) -> Column:
-    """Number of ISO weeks of a year: 53 when 28 December falls in week 53, else 52."""
-    y = _col(year)
-    dec28 = F.make_date(y, F.lit(12), F.lit(28))
-    return F.weekofyear(dec28)
+    """Number of ISO weeks of a year, 52 or 53, for any year; NULL for NULL.
+
+    A year has 53 weeks when it ends on a Thursday or the year before ended on a Wednesday.
+    """
+    y = _col(year).cast("long")
+
+    def last_weekday(y: Column) -> Column:
+        return F.pmod(y + F.floor(y / 4) - F.floor(y / 100) + F.floor(y / 400), F.lit(7))
+
+    return F.when((last_weekday(y) == 4) | (last_weekday(y - 1) == 3), 53).when(y.isNotNull(), 52)

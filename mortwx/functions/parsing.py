@@ -70,8 +70,12 @@ def right_of_dash(c: Column | str) -> Column:
 
 
 def period_year(c: Column | str) -> Column:
-    """Year of a ``<year>-<week>`` period: the integer before the first dash."""
-    return strict_int(left_of_dash(c))
+    """Year of a ``<year>-<week>`` period: the integer before the first dash.
+
+    ``"Y2015-07"`` and ``"2016"`` give NULL.
+    """
+    c = _col(c)
+    return strict_int(F.when(F.instr(c, "-") > 0, F.substring_index(c, "-", 1)))
 
 
 def period_week(c: Column | str) -> Column:

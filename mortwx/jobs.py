@@ -303,7 +303,11 @@ def quarantine_weather_lines(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 
 def reconcile_load_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    return quality.reconcile_counts(Landing(spark, inputs_dir).raw)
+    """Load the facts file by file and compare what was read with what is stored."""
+    land = Landing(spark, inputs_dir)
+    warehouse = land.warehouse("reconcile_load_counts")
+    quality.load_by_file(land.raw, warehouse)
+    return quality.reconcile_counts(land.raw, warehouse)
 
 
 def weather_duplicate_keys(spark: SparkSession, inputs_dir: str) -> DataFrame:

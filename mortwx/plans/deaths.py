@@ -290,8 +290,7 @@ def mortality_missing_weeks(mortality: DataFrame) -> DataFrame:
     known = mortality.where(known_period() & F.col("number").isNotNull())
     weeks = known.select("nuts", "year", "week").distinct()
     expected = iso_weeks_in_year(F.col("year"))
-    valid_year = (F.col("year") >= 1) & (F.col("year") <= 9999)
-    per_year = weeks.where(valid_year).groupBy("nuts", "year").agg(
+    per_year = weeks.groupBy("nuts", "year").agg(
         F.count(F.when((F.col("week") >= 1) & (F.col("week") <= expected), True)).alias("present")
     )
     return per_year.select(
@@ -307,10 +306,9 @@ def mortality_revisions(mortality_with_files: DataFrame) -> DataFrame:
     week, files, values, min_number, max_number``.
     """
     key = ["nuts", "sex", "age", "year", "week"]
-    per_file = mortality_with_files.where(known_period()).select(*key, "file_id", "number").distinct()
-    per_key = per_file.groupBy(*key).agg(
-        F.countDistinct("file_id").alias("files"),
-        F.countDistinct("number").alias("values"),
+    per_key = mortality_with_files.where(known_period()).groupBy(*key).agg(
+        F.size(F.collect_set("file_id")).cast("long").alias("files"),  # a cell's deliveries are few
+        F.size(F.collect_set("number")).cast("long").alias("values"),
         F.min("number").alias("min_number"),
         F.max("number").alias("max_number"),
     )
@@ -323,9 +321,7 @@ def invalid_period_counts(mortality_with_files: DataFrame) -> DataFrame:
     Columns: ``file_id, rows, null_period, bad_week``.
     """
     year, week = F.col("year"), F.col("week")
-    valid_year = (year >= 1) & (year <= 9999)
-    weeks_in_year = F.when(valid_year, iso_weeks_in_year(year))
-    bad = year.isNotNull() & week.isNotNull() & ((week < 1) | ~F.coalesce(week <= weeks_in_year, F.lit(False)))
+    bad = year.isNotNull() & week.isNotNull() & ((week < 1) | (week > iso_weeks_in_year(year)))
     return mortality_with_files.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(year.isNull() | week.isNull(), True)).alias("null_period"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -240,12 +241,7 @@ def load_mortality_newer_periods(raw: RawInputs, warehouse: Warehouse, cutoff: d
     from files landed since; returns the appended rows as stored."""
     earlier = files_landed(raw, "mortality", before=cutoff)
     warehouse.replace("mortality", mortality_rows(raw.death_series, earlier))
-    latest = latest_week(warehouse.read("mortality"))
-    newcomers = files_landed(raw, "mortality", since=cutoff)
-    rows = mortality_rows(raw.death_series, newcomers)
-    appended = rows.where(after_week(latest))
-    warehouse.append("mortality", appended)
-    return appended.select(*MORTALITY_COLUMNS)
+    return append_newer_periods(raw, warehouse, cutoff).select(*MORTALITY_COLUMNS)
 
 
 def reload_years(raw: RawInputs, warehouse: Warehouse, years: tuple[int, int]) -> DataFrame:
@@ -286,60 +282,65 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: list[str],
 
 
 MORTALITY_KEY = ["nuts", "sex", "age", "year", "week"]
+WEATHER_KEY = ["year", "month", "nuts"]
+WEATHER_MEASURES = [c for c in WEATHER_COLUMNS if c not in WEATHER_KEY]
 
 
-def mortality_latest_rows(raw: RawInputs) -> DataFrame:
-    """Current death count per region, sex, age band and week, with the landing
+def mortality_latest_rows(raw: RawInputs, files: DataFrame) -> DataFrame:
+    """Current death count per region, sex, age band and week in ``files``, with the landing
     time and file of the delivery it comes from."""
-    rows = mortality_rows(raw.death_series, raw.files("mortality"), keep_file=True).where(
+    rows = mortality_rows(raw.death_series, files, keep_file=True).where(
         F.col("year").isNotNull() & F.col("week").isNotNull()
     )
-    files = raw.landed_files.select("file_id", "landed_at")
-    rows = join_small(rows, files, "file_id")
+    rows = join_small(rows, raw.landed_files.select("file_id", "landed_at"), "file_id")
     return latest_values(rows, MORTALITY_KEY, ["landed_at", "file_id"], ["number"])
 
 
-def weather_latest_rows(raw: RawInputs) -> DataFrame:
-    """One weather row per region-month from the latest delivery (latest landing
+def weather_latest_rows(raw: RawInputs, files: DataFrame) -> DataFrame:
+    """One weather row per region-month from the latest delivery in ``files`` (latest landing
     time, then greatest file id, then greatest line)."""
-    lines = weather_rows_loaded(raw.weather_rows, raw.files("weather"), "file_id", "line_no")
+    lines = weather_rows_loaded(raw.weather_rows, files, "file_id", "line_no")
     lines = lines.where(F.col("month").isNotNull() & F.col("nuts").isNotNull())
-    files = raw.landed_files.select("file_id", "landed_at")
-    lines = join_small(lines, files, "file_id")
-    measures = [c for c in WEATHER_COLUMNS if c not in ("year", "month", "nuts")]
-    return latest_values(lines, ["year", "month", "nuts"], ["landed_at", "file_id", "line_no"], measures)
+    lines = join_small(lines, raw.landed_files.select("file_id", "landed_at"), "file_id")
+    return latest_values(lines, WEATHER_KEY, ["landed_at", "file_id", "line_no"], WEATHER_MEASURES)
 
 
-def upsert_table(warehouse: Warehouse, name: str, merged: DataFrame, reads_table: bool) -> DataFrame:
-    """Replace a current-values table with a merged result.
+def upsert_table(
+    warehouse: Warehouse, name: str, files: DataFrame, latest_rows: Callable[[DataFrame], DataFrame], key: list[str], order: list[str], values: list[str]
+) -> DataFrame:
+    """Merge the rows of those ``files`` that table ``name`` has not merged yet.
 
-    When the merge reads the table it replaces, the result is first
-    checkpointed to the session's checkpoint folder, which cuts the lineage
-    back to the old files before they are overwritten.
+    Only the years that the new files touch are rewritten. The merged result is checkpointed
+    first, which cuts its lineage back to the files that it replaces. Files are noted as
+    merged after the write; a run that stops in between merges them again to the same rows.
     """
-    if reads_table:
-        ensure_checkpoint_dir(warehouse.spark, f"{warehouse.root}/_checkpoints")
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(warehouse.path(name))
-    return warehouse.spark.read.parquet(warehouse.path(name))
+    spark, path, noted = warehouse.spark, warehouse.path(name), warehouse.path(f"{name}_files")
+    if warehouse.exists(f"{name}_files"):
+        files = files.join(spark.read.parquet(noted), "file_id", "left_anti")
+    ensure_checkpoint_dir(spark, f"{warehouse.root}/_checkpoints")
+    files = prove_small(files.select("file_id").checkpoint(eager=True))
+    current = spark.read.parquet(path) if warehouse.exists(name) else None
+    if current is None or not files.isEmpty():
+        updates = latest_rows(files).checkpoint(eager=True)
+        if current is not None:
+            current = current.where(F.col("year").isin([r["year"] for r in updates.select("year").distinct().collect()]))
+        merged = merge_latest(current, updates, key, order, values).checkpoint(eager=True)
+        merged.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+        files.write.mode("append").parquet(noted)
+    return spark.read.parquet(path)
 
 
 def upsert_mortality_latest(raw: RawInputs, warehouse: Warehouse) -> DataFrame:
     """Merge the deliveries into table ``mortality_current``; one row per key."""
-    name = "mortality_current"
-    current = warehouse.spark.read.parquet(warehouse.path(name)) if warehouse.exists(name) else None
-    merged = merge_latest(current, mortality_latest_rows(raw), MORTALITY_KEY, ["landed_at", "file_id"], ["number"])
-    stored = upsert_table(warehouse, name, merged, current is not None)
+    stored = upsert_table(
+        warehouse, "mortality_current", raw.files("mortality"), lambda files: mortality_latest_rows(raw, files), MORTALITY_KEY, ["landed_at", "file_id"], ["number"]
+    )
     return stored.select(*MORTALITY_COLUMNS)
 
 
 def upsert_weather_latest(raw: RawInputs, warehouse: Warehouse) -> DataFrame:
     """Merge the weather deliveries into table ``weather``, later files winning."""
-    measures = [c for c in WEATHER_COLUMNS if c not in ("year", "month", "nuts")]
-    name = "weather_current"
-    order = ["landed_at", "file_id", "line_no"]
-    current = warehouse.spark.read.parquet(warehouse.path(name)) if warehouse.exists(name) else None
-    merged = merge_latest(current, weather_latest_rows(raw), ["year", "month", "nuts"], order, measures)
-    stored = upsert_table(warehouse, name, merged, current is not None)
+    stored = upsert_table(
+        warehouse, "weather", raw.files("weather"), lambda files: weather_latest_rows(raw, files), WEATHER_KEY, ["landed_at", "file_id", "line_no"], WEATHER_MEASURES
+    )
     return stored.select(*WEATHER_COLUMNS)
-

@@ -199,9 +199,9 @@ def weekly_series(weekly: DataFrame, weather: DataFrame, bridge: DataFrame) -> D
     aggregation before the shuffle), so a region holding a large share of the
     fact rows yields at most one row per week here.
     """
-    # years outside 1..9999 have no calendar date; the CASE keeps make_date away from them
-    weeks = F.when(F.col("year").between(1, 9999), iso_weeks_in_year("year"))
-    weekly = weekly.where(F.col("deaths").isNotNull() & F.col("week").between(F.lit(1), weeks))
+    # years outside 1..9999 have no calendar date, which the week index needs
+    dated = F.col("year").between(1, 9999) & F.col("week").between(F.lit(1), iso_weeks_in_year("year"))
+    weekly = weekly.where(F.col("deaths").isNotNull() & dated)
     months = weekly.join(bridge, ["year", "week"], "left")
     temps = weather.select("year", "month", "nuts", F.col("mean_avgT").alias("temperature"))
     with_temp = months.join(temps, ["year", "month", "nuts"], "left")

@@ -12,12 +12,14 @@ from mortwx.operators.mortality import (
     is_leaf_age,
     is_leaf_region,
     is_leaf_sex,
+    parse_observations,
     quarantine_reason,
     series_of_files,
     spread,
 )
 from mortwx.operators.selection import selected_files
 from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure
+from mortwx.sinks.tables import Warehouse
 
 
 def quarantined_series(raw: RawInputs) -> DataFrame:
@@ -30,7 +32,7 @@ def quarantined_series(raw: RawInputs) -> DataFrame:
     flagged = series.select(
         "file_id", "geo", "sex", "age",
         quarantine_reason().alias("reason"),
-        F.coalesce(F.size("obs"), F.lit(0)).cast("long").alias("observations"),
+        F.when(F.col("obs").isNotNull(), F.size("obs")).otherwise(0).cast("long").alias("observations"),
     )
     return flagged.where(F.col("reason").isNotNull())
 
@@ -57,36 +59,39 @@ def flagged_weather_lines(raw: RawInputs, nuts: DataFrame) -> DataFrame:
     return flagged
 
 
-def reconcile_counts(raw: RawInputs) -> DataFrame:
-    """Rows read against rows stored, per selected mortality and weather file.
+def load_by_file(raw: RawInputs, warehouse: Warehouse) -> None:
+    """Load mortality and weather with their ``file_id``, and note every row read on the way.
 
-    Both counts come from a single pass over each input: a series contributes
-    one row read and, when the load keeps it, one stored row per observation
-    (the size of its array, without expanding it); a weather line contributes
-    one row read and one stored row when its year parses. Selected files with
-    no rows report zeros.
-
-    Columns: ``file_id, folder, rows_read, rows_stored``.
+    One pass per input writes both: part ``read`` has an entry for each series or line, kept
+    or not, and part ``stored`` has the rows that the load derives.
     """
+    series = series_of_files(raw.death_series, raw.files("mortality"))
+    none = F.array().cast(series.schema["obs"].dataType)
     leaf = is_leaf_region("geo") & is_leaf_sex("sex") & is_leaf_age("age")
-    series = series_of_files(raw.death_series, raw.files("mortality")).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.sum(F.when(leaf, F.coalesce(F.size("obs"), F.lit(0))).otherwise(0)).cast("long").alias("rows_stored"),
-    )
-    lines = lines_of_files(raw.weather_rows, raw.files("weather")).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(lenient_int("year")).alias("rows_stored"),
-    )
-    counted = series.unionByName(lines)
-    files = selected_files(raw.landed_files, "mortality").select("file_id", F.lit("mortality").alias("folder")).unionByName(
-        selected_files(raw.landed_files, "weather").select("file_id", F.lit("weather").alias("folder"))
-    )
-    joined = files.join(counted, "file_id", "left")
-    return joined.select(
-        "file_id", "folder",
-        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
-        F.coalesce("rows_stored", F.lit(0)).cast("long").alias("rows_stored"),
-    )
+    entries = F.concat(F.array(F.lit(None).cast(series.schema["obs"].dataType.elementType)), F.when(leaf, F.coalesce("obs", none)).otherwise(none))
+    unpacked = series.select("file_id", "geo", "sex", "age", F.posexplode(entries).alias("place", "o"))
+    part = F.when(F.col("place") == 0, "read").otherwise("stored").alias("part")
+    mortality = parse_observations(unpacked.select("file_id", "geo", "sex", "age", "o.*", part), "file_id", "part")
+    mortality.write.mode("overwrite").partitionBy("part").parquet(warehouse.path("mortality_by_file"))
+
+    lines = parse_weather(lines_of_files(raw.weather_rows, raw.files("weather")), "file_id", "line_no")
+    parts = F.array_compact(F.array(F.lit("read"), F.when(F.col("year").isNotNull(), "stored")))
+    lines.withColumn("part", F.explode(parts)).write.mode("overwrite").partitionBy("part").parquet(warehouse.path("weather_by_file"))
+
+
+def reconcile_counts(raw: RawInputs, warehouse: Warehouse) -> DataFrame:
+    """Rows read against rows found in the tables that :func:`load_by_file` wrote, per selected file.
+
+    Columns: ``file_id, folder, rows_read, rows_stored``. Selected files with no rows report
+    zeros, and rows that the stored tables have lost are missing from ``rows_stored``.
+    """
+    joined = None
+    for folder in ("mortality", "weather"):
+        rows = warehouse.spark.read.parquet(warehouse.path(f"{folder}_by_file"))
+        counted = rows.groupBy("file_id").agg(*[F.count(F.when(F.col("part") == part, True)).alias(f"rows_{part}") for part in ("read", "stored")])
+        files = selected_files(raw.landed_files, folder).select("file_id", F.lit(folder).alias("folder")).join(counted, "file_id", "left")
+        joined = files if joined is None else joined.unionByName(files)
+    return joined.select("file_id", "folder", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_read", "rows_stored")])
 
 
 def unknown_region_codes(mortality: DataFrame, weather: DataFrame, nuts: DataFrame) -> DataFrame:

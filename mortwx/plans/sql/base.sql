@@ -17,7 +17,7 @@ mortality_obs AS (
 ),
 mortality_text AS (
   SELECT file_id, geo AS nuts, sex, age, o.obs_status AS obs_status,
-         CASE WHEN strpos(o.time_period, '-') > 0 THEN trim(regexp_replace(split_part(o.time_period, '-', 1), '^Y', '')) END AS year_text,
+         CASE WHEN strpos(o.time_period, '-') > 0 THEN trim(split_part(o.time_period, '-', 1)) END AS year_text,
          CASE WHEN strpos(o.time_period, '-') > 0 THEN trim(substr(o.time_period, strpos(o.time_period, '-') + 1)) END AS week_text,
          trim(o.obs_value) AS value_text
   FROM mortality_obs

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
@@ -22,19 +23,26 @@ CSV_OPTIONS = {
 
 
 def write_report_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
-    """Write a report as one CSV part file with a header under ``path``, replacing
-    an older one; returns the number of data lines written.
+    """Write a report as the CSV file ``path`` with a header, replacing an older
+    one; returns the number of data lines written.
 
     The report is shuffled into a single partition for the write, so the work
     before it keeps its parallelism. The row count is observed during the write
-    itself rather than by a second pass.
+    itself rather than by a second pass. Spark writes a folder, so the file is
+    made in a folder of its own beside ``path`` and then moved to its name.
     """
     observed = Observation("report")
     single = df.repartition(1)
     if sort_by:
         single = single.sortWithinPartitions(*sort_by)
     single = single.observe(observed, F.count(F.lit(1)).alias("rows"))
-    single.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    made = f"{path}-{uuid.uuid4().hex}"
+    single.write.options(**CSV_OPTIONS).csv(made)
+    hadoop, conf = df.sparkSession._jvm.org.apache.hadoop.fs, df.sparkSession._jsc.hadoopConfiguration()
+    system = hadoop.Path(path).getFileSystem(conf)
+    part = system.globStatus(hadoop.Path(f"{made}/part-*"))[0].getPath()
+    hadoop.FileUtil.copy(system, part, system, hadoop.Path(path), True, True, conf)
+    system.delete(hadoop.Path(made), True)
     return int(observed.get["rows"])
 
 

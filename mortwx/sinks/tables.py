@@ -49,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.catalog: dict[str, str] = {}  # tables that create_tables put in the catalog
 
     def path(self, name: str) -> str:
         return f"{self.root}/{self.prefix}{name}"
@@ -62,10 +63,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table with its declared column order and types."""
-        df = self.spark.read.parquet(self.path(name))
         schema = SCHEMAS.get(name)
         if schema is None:
-            return df
+            return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(schema).parquet(self.path(name))  # a table may have no file yet
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _prepare(self, name: str, df: DataFrame) -> tuple[DataFrame, Sequence[str]]:
@@ -83,6 +84,13 @@ class Warehouse:
             df = df.sortWithinPartitions(*sort_by)
         return df, partition_by
 
+    def _refresh(self, name: str) -> None:
+        """Let the catalog see what was written to a table's folder."""
+        if name in self.catalog:
+            self.spark.catalog.refreshTable(self.catalog[name])
+            if LAYOUTS.get(name, ((), ()))[0]:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.catalog[name]} SYNC PARTITIONS")
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
         df, partition_by = self._prepare(name, df)
@@ -90,6 +98,7 @@ class Warehouse:
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._refresh(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table (creating it when absent)."""
@@ -98,6 +107,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._refresh(name)
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows for."""
@@ -110,6 +120,7 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
+        self._refresh(name)
 
     def empty_partition(self, name: str, column: str, value: int) -> None:
         """Remove every row of one partition of a partitioned table.
@@ -151,19 +162,31 @@ class Warehouse:
             partition_by, _ = LAYOUTS.get(name, ((), ()))
             ident = f"`{database}`.`{self.prefix}{name}`" if database else f"`{self.prefix}{name}`"
             partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            if not self.exists(name):
+                self.append(name, self.spark.createDataFrame([], schema))  # the folder must be there to look for partitions
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {ident} ({', '.join(cols)}) USING parquet{partitioned} "
                 f"LOCATION '{self.path(name)}'"
             )
             created.append(ident)
+            self.catalog[name] = ident
+            self._refresh(name)
         return created
 
+    def reset_tables(self, database: str | None = None) -> list[str]:
+        """Create the four catalog tables anew, without rows; returns their names."""
+        self.drop_tables(database)
+        for name, schema in SCHEMAS.items():
+            self.replace(name, self.spark.createDataFrame([], schema))
+        return self.create_tables(database)
+
     def drop_tables(self, database: str | None = None) -> None:
         """Drop the four catalog tables if present. They are external, so their
-        folders stay; :meth:`replace` is what clears a table's rows."""
+        folders stay; :meth:`reset_tables` clears the rows."""
         for name in SCHEMAS:
             ident = f"`{database}`.`{self.prefix}{name}`" if database else f"`{self.prefix}{name}`"
             self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        self.catalog.clear()
 
     def register(self, name: str, view: str | None = None) -> str:
         """Expose a stored table to SQL as a temporary view; returns the view name."""

@@ -15,8 +15,8 @@ so every load, report and stream runs the same on files as on landing tables.
   every column is picked by its name in that file's own header line. One scan
   serves any number of header layouts, and no file passes through the driver.
 
-Spark's file listing skips names starting with ``_`` or ``.``; such files are
-not part of the inventory.
+Spark cannot read files whose names start with ``_`` or ``.``. The inventory
+fails and names them rather than leaving them out.
 """
 
 from __future__ import annotations
@@ -54,6 +54,9 @@ XML_SERIES = StructType(
 
 XML_ROW_TAG = "data:Series"
 
+# A series element without content, whatever its attribute values hold.
+SELF_CLOSING_SERIES = f"""^<{XML_ROW_TAG}(?:[^>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
+
 # Values are kept byte for byte: a code with a trailing space is not a leaf code.
 XML_OPTIONS = {"rowTag": XML_ROW_TAG, "ignoreSurroundingSpaces": "false"}
 
@@ -86,6 +89,25 @@ def file_id(path: Column) -> Column:
     return F.xxhash64(F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/"))
 
 
+class HiddenInput(RuntimeError):
+    """Raised when a landing folder holds files that Spark would skip without a word."""
+
+
+def require_no_hidden_files(spark: SparkSession, root: str, folders=FOLDERS) -> None:
+    """Fail if a landing folder has files whose names start with ``_`` or ``.``; what file
+    systems and writers add themselves (``_SUCCESS``, ``*.crc``) does not count."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    hidden = []
+    for folder in folders:
+        place = path(f"{root.rstrip('/')}/{folder}")
+        for status in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place):
+            name = status.getPath().getName()
+            if name[0] in "_." and status.isFile() and name != "_SUCCESS" and not name.endswith(".crc"):
+                hidden.append(f"{folder}/{name}")
+    if hidden:
+        raise HiddenInput(f"files that Spark cannot read by their names: {', '.join(sorted(hidden))}")
+
+
 def _folder_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     listing = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{folder}")
     return listing.select(
@@ -129,6 +151,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def landed_files(spark: SparkSession, root: str, folders=FOLDERS) -> DataFrame:
     """The inventory of a landing root: ``file_id, folder, file_name, bytes,
     landed_at, header`` (the first line of a CSV file, NULL for XML)."""
+    require_no_hidden_files(spark, root, folders)
     listed = None
     for folder in folders:
         part = _folder_files(spark, root, folder)
@@ -177,17 +200,17 @@ def read_death_series_split(spark: SparkSession, paths: str | list[str]) -> Data
 
     The XML source reads each file in one task. Here files are read as text
     records ending at each closing series tag, so a large file splits across
-    tasks like any text file; each record is cut back to its series element,
-    closed again and parsed with ``from_xml`` against the declared schema.
-    Series written as one self-closing element are not supported.
+    tasks like any text file. A record is cut at every series start tag; each
+    piece is a self-closing element or is closed again, and is parsed with
+    ``from_xml`` against the declared schema.
     """
     close = f"</{XML_ROW_TAG}>"
     records = spark.read.option("lineSep", close).text(paths)
-    start = F.instr("value", f"<{XML_ROW_TAG}")
-    element = F.concat(F.expr(f"substr(value, instr(value, '<{XML_ROW_TAG}'))"), F.lit(close))
-    parsed = records.where(start > 0).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.from_xml(element, XML_SERIES, XML_OPTIONS).alias("s"),
+    pieces = F.filter(F.split("value", f"(?=<{XML_ROW_TAG}[\\s/>])"), lambda p: p.startswith(f"<{XML_ROW_TAG}"))
+    pieces = records.select(F.col("_metadata.file_path").alias("path"), F.explode(pieces).alias("piece"))
+    empty = F.regexp_extract("piece", SELF_CLOSING_SERIES, 0)
+    parsed = pieces.select(
+        "path", F.from_xml(F.when(empty != "", empty).otherwise(F.concat("piece", F.lit(close))), XML_SERIES, XML_OPTIONS).alias("s")
     )
     obs = F.transform(
         F.col("s").getField("data:Obs"),

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from fixtures import raw_inputs
 from plans import plan_text
+from mortwx.functions.calendar import iso_weeks_in_year
+from mortwx.functions.parsing import period_year
 from mortwx.operators.keys import KeyViolation, key_report
-from mortwx.plans import loads
+from mortwx.operators.mortality import mortality_rows
+from mortwx.plans import loads, quality
 from mortwx.sinks.tables import Warehouse
 
 
@@ -184,3 +187,36 @@ def test_upsert_weather_prefers_later_files(spark, raw, warehouse):
     got = {(r["year"], r["month"], r["nuts"]): r["mean_maxT"] for r in loads.upsert_weather_latest(raw, warehouse).collect()}
     assert got[(2015, 3, "NL111")] == 99.0
     assert len(got) == 10
+
+
+def test_a_merge_rewrites_only_the_years_of_new_files(spark, raw, warehouse):
+    everything = raw.landed_files
+    last = everything.where("folder = 'mortality'").orderBy(F.desc("landed_at")).first()["file_id"]
+    raw.landed_files = everything.where(F.col("file_id") != last)
+    loads.upsert_mortality_latest(raw, warehouse)
+    files = lambda: set(spark.read.parquet(warehouse.path("mortality_current")).inputFiles())
+    before = files()
+    raw.landed_files = everything
+    got = rows(loads.upsert_mortality_latest(raw, warehouse))
+    years = {r["year"] for r in mortality_rows(raw.death_series, everything.where(F.col("file_id") == last)).select("year").distinct().collect()}
+    assert {f for f in before if not any(f"year={y}/" in f for y in years)} <= files()
+    assert got == rows(loads.upsert_mortality_latest(raw, type(warehouse)(spark, f"{warehouse.root}-anew")))
+
+
+def test_reconciliation_shows_rows_that_a_table_lost(spark, raw, warehouse):
+    quality.load_by_file(raw, warehouse)
+    sound = {r["file_id"]: r for r in quality.reconcile_counts(raw, warehouse).collect()}
+    lost = next(f for f, r in sound.items() if r["folder"] == "mortality" and r["rows_stored"])
+    stored = f"{warehouse.path('mortality_by_file')}/part=stored"
+    kept = spark.read.parquet(stored).where(F.col("file_id") != lost).toPandas()
+    spark.createDataFrame(kept, spark.read.parquet(stored).schema).write.mode("overwrite").parquet(stored)
+    after = {r["file_id"]: r for r in quality.reconcile_counts(raw, warehouse).collect()}
+    assert after[lost]["rows_stored"] == 0 and after[lost]["rows_read"] == sound[lost]["rows_read"] > 0
+    assert all(after[f] == r for f, r in sound.items() if f != lost)
+
+
+def test_weeks_of_any_year(spark):
+    years = spark.range(1, 4000).select(F.col("id").cast("int").alias("y"))
+    told = F.weekofyear(F.make_date("y", F.lit(12), F.lit(28)))
+    assert years.where(iso_weeks_in_year("y") != told).isEmpty()
+    assert spark.range(1).select(iso_weeks_in_year(F.lit(12015)), iso_weeks_in_year(F.lit(None).cast("int")), period_year(F.lit("Y2015-07"))).first()[:] == (53, None, None)

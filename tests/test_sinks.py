@@ -1,5 +1,4 @@
 import csv
-import glob
 import os
 
 from mortwx.sinks.files import read_jdbc_query, write_jdbc, write_report_csv
@@ -11,9 +10,7 @@ def test_report_csv_keeps_text_byte_for_byte(spark, tmp_path):
     df = spark.createDataFrame(rows, "name string, n int")
     path = str(tmp_path / "report.csv")
     assert write_report_csv(df, path, ["n"]) == 6
-    parts = glob.glob(os.path.join(path, "part-*.csv"))
-    assert len(parts) == 1
-    with open(parts[0], encoding="utf-8", newline="") as fh:
+    with open(path, encoding="utf-8", newline="") as fh:
         text = fh.read()
     assert '"Say ""hi"""' in text and "  padded  " in text and "Ελλάδα " in text
     lines = list(csv.reader(text.splitlines()))
@@ -22,7 +19,9 @@ def test_report_csv_keeps_text_byte_for_byte(spark, tmp_path):
     assert text.splitlines()[5] == ",5" and text.splitlines()[6] == '"",6'
     # writing again replaces the old file
     assert write_report_csv(df.limit(2), path, ["n"]) == 2
-    assert len(glob.glob(os.path.join(path, "part-*.csv"))) == 1
+    with open(path, encoding="utf-8") as fh:
+        assert len(fh.readlines()) == 3
+    assert [n for n in os.listdir(tmp_path) if not n.startswith(".")] == ["report.csv"]
 
 
 def test_jdbc_round_trip_on_embedded_derby(spark):
@@ -55,3 +54,40 @@ def test_catalog_tables_are_typed_and_reject_over_long_codes(spark, tmp_path):
     finally:
         warehouse.drop_tables()
     assert warehouse.read("weather").count() == 1
+
+
+def test_catalog_follows_writes_and_resets(spark, tmp_path):
+    from mortwx.schemas import SCHEMAS
+    from mortwx.sinks.tables import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), prefix="t2_")
+    rows = [(2015, 3, "NL111", "M", "Y10-19", 4), (2016, 1, "NL111", "F", "Y10-19", 5)]
+    some = spark.createDataFrame(rows, "year int, week int, nuts string, sex string, age string, number int")
+    count = lambda: (spark.table("t2_mortality").count(), warehouse.read("mortality").count())
+    warehouse.replace("mortality", some.where("year = 2015"))
+    try:
+        warehouse.create_tables()
+        assert count() == (1, 1)
+        warehouse.append("mortality", some)
+        assert count() == (3, 3)
+        warehouse.reset_tables()
+        assert count() == (0, 0) and all(warehouse.read(name).isEmpty() for name in SCHEMAS)
+        warehouse.append("mortality", some)
+        assert count() == (2, 2)
+    finally:
+        warehouse.drop_tables()
+
+
+def test_reports_are_plain_files(spark, data_dir):
+    from mortwx import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    for _ in range(2):  # a second run replaces the files
+        counts = {r.file_name: r.rows for r in jobs.export_reports(spark, folder).collect()}
+    out = f"{jobs.Landing(spark, folder).warehouse('export_reports').root}/reports".removeprefix("file:")
+    headers = {"overviewWeather.csv": "country_name", "overviewMortality.csv": "country_name", "dutchExample.csv": "year"}
+    assert counts.keys() == headers.keys()
+    for name, first in headers.items():
+        with open(f"{out}/{name}", encoding="utf-8", newline="") as fh:
+            lines = list(csv.reader(fh))
+        assert lines[0][0] == first and len(lines) - 1 == counts[name]

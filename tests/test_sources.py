@@ -1,6 +1,7 @@
 """Readers of real landing files: XML series and CSV files with their own headers
 give the same loads as the landing relations they were written from."""
 
+import pytest
 import csv
 import io
 import os
@@ -163,3 +164,24 @@ def test_lines_of_a_file_read_in_many_splits_are_numbered_in_order(spark, tmp_pa
         assert got.count() == 30_000 and wrong.count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_split_reader_finds_self_closing_series_anywhere(spark, tmp_path):
+    # made-up series without observations before, between and after full ones
+    full = '<data:Series geo="{0}" sex="M" age="Y10-19" freq="W"><data:Obs TIME_PERIOD="2015-01" OBS_VALUE="{1}"/></data:Series>'
+    empty = "<data:Series geo='{0}' sex=\"F\" title=\"a/b &gt; c\" />"
+    parts = [empty.format("QA001"), full.format("QA002", 1), empty.format("QA003"), empty.format("QA004"), full.format("QA005", 2), empty.format("QA006")]
+    path = tmp_path / "mixed.xml"
+    path.write_text(f'<?xml version="1.0"?><x xmlns:data="urn:d"><data:DataSet>{"".join(parts)}</data:DataSet></x>', encoding="utf-8")
+    read = lambda reader: sorted(compare.spark_rows(reader(spark, str(path)).select("geo", "sex", F.coalesce(F.col("obs")[0]["obs_value"], F.lit("")))))
+    assert read(files.read_death_series_split) == read(files.read_death_series)
+    assert [r[0] for r in read(files.read_death_series_split)] == [f"QA00{k}" for k in range(1, 7)]
+
+
+def test_inventory_names_files_it_cannot_read(spark, tmp_path):
+    for folder in files.FOLDERS:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "_SUCCESS").write_text("")
+    (tmp_path / "weather" / "_late.csv").write_text("NUTS\n")
+    with pytest.raises(files.HiddenInput, match="weather/_late.csv"):
+        files.landed_files(spark, str(tmp_path))
