@@ -5,6 +5,7 @@ the span of bytes that a repeat must have. Equal strings hold equal triggers, so
 text falls into equal phrases wherever it stands, and a phrase overlaps the next one so far
 that every span lies in one phrase (the parse is prefix-free). Then:
 
+0. A document with the text of an earlier one loses all of it and takes no further part.
 1. Triggers are counted over the documents. Phrases of a trigger that only one document
    has cannot repeat; a filter of fixed size keeps most of them out of what follows.
 2. The dictionary holds each remaining phrase once, with the first document that has it.
@@ -12,7 +13,8 @@ that every span lies in one phrase (the parse is prefix-free). Then:
 3. Different phrases with a common trigger may still share some spans. Their suffixes are
    put in order, which brings equal spans together, and each phrase learns which of its
    spans an earlier document has.
-4. The spans are joined to the documents and cut out.
+4. The spans are joined to the documents and cut out. Only texts that may lose something
+   travel for that.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from mortwx.llm import words
 from mortwx.llm.storage import saved
+from mortwx.operators.joins import prove_small
 
 # Bytes hashed for a trigger; less than a span.
 GRAM = 20
@@ -37,6 +40,10 @@ FILTER_BITS = 27
 TRIGGER_PHRASES = 100_000
 # Phrases whose suffixes are sorted together.
 SORTED_PHRASES = 50_000
+# Texts parsed at once, in bytes.
+SLICE_BYTES = 1 << 18
+# Exact copies that are told to all tasks; with more, the documents without them are written once.
+BROADCAST_COPIES = 2_000_000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,10 +82,13 @@ def _filter(keys: DataFrame) -> np.ndarray:
     parts = 16
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(1 << FILTER_BITS, bool)
+        held = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
         for batch in batches:
-            held[_slots(batch.column(0).to_numpy().view(np.uint64))] = True
-        blobs = [zlib.compress(x.tobytes(), 1) for x in np.split(np.packbits(held), parts)]
+            if batch.num_rows:
+                slots = np.unique(_slots(batch.column(0).to_numpy().view(np.uint64)))
+                first = np.flatnonzero(np.diff(slots >> 3, prepend=-1))
+                held[slots[first] >> 3] |= np.bitwise_or.reduceat((128 >> (slots & 7)).astype(np.uint8), first)
+        blobs = [zlib.compress(x.tobytes(), 1) for x in np.split(held, parts)]
         yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(blobs)], ["part", "bits"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +115,7 @@ def _triggers(span: int) -> Callable:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in words.slices(batch.column(1)):
+            for _, _, data, offsets in words.slices(batch.column(1), SLICE_BYTES):
                 text, _, _, trigger, _ = phrases(data, offsets, span)
                 trigger = trigger >> np.uint64(24)
                 order = np.lexsort((trigger, text))
@@ -122,7 +132,7 @@ def _places(span: int, repeated) -> Callable:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in words.slices(batch.column(1)):
+            for first, _, data, offsets in words.slices(batch.column(1), SLICE_BYTES):
                 text, start, number, trigger, phrase = phrases(data, offsets, span)
                 keep = _passes(repeated.value, trigger)
                 rows = pa.array(first + text[keep])
@@ -137,7 +147,7 @@ def _dictionary(span: int, wanted) -> Callable:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in words.slices(batch.column(1)):
+            for _, _, data, offsets in words.slices(batch.column(1), SLICE_BYTES):
                 text, start, number, _, phrase = phrases(data, offsets, span)
                 keep = np.flatnonzero(_passes(wanted.value, phrase))
                 _, once = np.unique(phrase[keep], return_index=True)
@@ -227,6 +237,34 @@ def _cut(span: int) -> Callable:
     return cut
 
 
+def _split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents without exact copies of earlier ones, and those copies."""
+    named = docs.where("doc_id is not null and text is not null").select("doc_id", "version", F.md5("text").alias("same"))
+    firsts = named.groupBy("same").agg(F.min("doc_id").alias("first_id"))
+    copies = saved(named.join(firsts, "same").where("doc_id > first_id").select("doc_id", "version").distinct())
+    known = prove_small(copies, BROADCAST_COPIES)
+    rest = docs.join(known, ["doc_id", "version"], "left_anti").select("doc_id", "text", "version")
+    return rest if known is not copies else saved(rest), docs.join(known, ["doc_id", "version"], "left_semi")
+
+
+def _may_have(spans: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` parted by a filter of fixed size: those that may have ``spans``, and those that have none."""
+    key = F.xxhash64("doc_id", "version")
+    bits = docs.sparkSession.sparkContext.broadcast(_filter(spans.select(key)))
+
+    def chosen(wanted: bool) -> Callable:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = _passes(bits.value, batch.column(3).to_numpy().view(np.uint64))
+                yield batch.filter(pa.array(held == wanted)).select([0, 1, 2])
+
+        return choose
+
+    keyed = docs.select("doc_id", "version", "text", key.alias("key"))
+    schema = "doc_id long, version int, text string"
+    return keyed.mapInArrow(chosen(True), schema), keyed.mapInArrow(chosen(False), schema)
+
+
 def without_repeats(docs: DataFrame, span: int = 50, trigger_phrases: int = TRIGGER_PHRASES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs``.
 
@@ -238,12 +276,13 @@ def without_repeats(docs: DataFrame, span: int = 50, trigger_phrases: int = TRIG
     if span < GRAM + 8:
         raise ValueError(f"spans need at least {GRAM + 8} bytes")
     context = docs.sparkSession.sparkContext
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.hash(text_col).alias("version"))
+    docs, copies = _split_copies(docs)
     named = docs.where("doc_id is not null")
 
     counted = named.mapInArrow(_triggers(span), "trigger long").groupBy("trigger").count()
     repeated = context.broadcast(_filter(counted.where("count > 1").select(F.shiftleft("trigger", 24))))
-    places = saved(named.mapInArrow(_places(span, repeated), "doc_id long, version long, start long, number long, trigger long, phrase long"))
+    places = saved(named.mapInArrow(_places(span, repeated), "doc_id long, version int, start long, number long, trigger long, phrase long"))
     known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id")))
 
     rivals = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
@@ -262,10 +301,15 @@ def without_repeats(docs: DataFrame, span: int = 50, trigger_phrases: int = TRIG
         partly = partly.union(rows.join(least, "digest").where("least < first_id").select("phrase", "inner", F.lit(1).cast("long").alias("spans")))
 
     parts = partly.groupBy("phrase").agg(F.collect_list(F.struct("inner", "spans")).alias("parts"))
-    met = places.join(known.select("phrase", "first_id"), "phrase")
-    whole = met.where("doc_id > first_id").select("doc_id", "version", "start", "number")
-    part = met.where("doc_id = first_id").join(parts, "phrase").select("doc_id", "version", "start", F.explode("parts").alias("part"))
-    part = part.select("doc_id", "version", (F.col("start") + F.col("part.inner")).alias("start"), F.col("part.spans").alias("number"))
-    spans = whole.union(part).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "number")).alias("spans"))
-    joined = docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    known = known.select("phrase", "first_id").join(parts, "phrase", "left")
+    met = places.join(known, "phrase").where("doc_id > first_id or parts is not null")
+    whole = F.array(F.struct("start", "number"))
+    part = F.transform("parts", lambda p: F.struct((F.col("start") + p["inner"]).alias("start"), p["spans"].alias("number")))
+    spans = met.select("doc_id", "version", F.explode(F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(part)).alias("span"))
+    spans = saved(spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
+    changed, same = _may_have(spans, docs)
+    none = F.lit(None).cast(spans.schema["spans"].dataType)
+    everything = F.when(F.octet_length("text") >= span, F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.octet_length("text") - span + 1).cast("long").alias("number"))))
+    joined = changed.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    joined = joined.union(same.select("doc_id", "text", none)).union(copies.select("doc_id", "text", everything))
     return joined.mapInArrow(_cut(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
