@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of the labels of four fifths of the ids."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.train(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.toxicity(docs, model).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_sentence")
 

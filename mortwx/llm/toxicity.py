@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from mortwx.llm import words
 
 # The labelled sample that the model is fitted on, in documents and in characters.
-SAMPLE_DOCS = 12_000
-SAMPLE_CHARS = 64_000_000
+SAMPLE_DOCS = 6_000
+SAMPLE_CHARS = 24_000_000
 # A word counts if its share of toxic documents is so many standard errors off the average.
 LEAST_DEVIATION = 5.0
 LEAST_DOCS = 3
@@ -62,28 +62,36 @@ def _either(log_odds: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
 
 def fit(texts: list[str | None], labels: np.ndarray, steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> ToxicityModel:
     """A model of ``labels`` (0 or 1 per text) by gradient descent on the documents' likelihood."""
-    parts, done, above = [], 0, 0
-    for first, _, data, offsets in words.slices(pa.array(texts, pa.string())):
-        hashes, which, owner, _, _ = sentences(data, offsets)
-        parts.append((hashes, which + done, owner + first))
-        done += len(owner)
-    hashes, which, owner = (np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64) for k in range(3))
     labels = labels.astype(float)
     share = labels.mean() if len(labels) else 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -20.0 if share < 1 else 20.0)
-    seen = np.lexsort((owner[which], hashes))
-    once = np.ones(len(seen), bool)
-    once[1:] = (hashes[seen[1:]] != hashes[seen[:-1]]) | (owner[which][seen[1:]] != owner[which][seen[:-1]])
-    terms, at, docs = np.unique(hashes[seen[once]], return_inverse=True, return_counts=True)
-    above = np.bincount(at, labels[owner[which][seen[once]]]) - docs * share
+    column = pa.array(texts, pa.string())
+    seen, toxic, done = [], [], 0
+    for first, end, data, offsets in words.slices(column):
+        hashes, which, owner, _, _ = sentences(data, offsets)
+        bounds = np.searchsorted(owner[which], np.arange(end - first + 1))
+        terms, bounds = words.distinct_sorted(hashes, bounds)
+        seen.append(terms)
+        toxic.append(np.repeat(labels[first:end] > 0, np.diff(bounds)))
+        done += len(owner)
+    terms, at, docs = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
+    above = np.bincount(at, np.concatenate(toxic), len(terms)) - docs * share
+    del seen, toxic, at
     kept = (docs >= LEAST_DOCS) & (np.abs(above) >= LEAST_DEVIATION * np.sqrt(docs * share * (1 - share)))
     model = ToxicityModel(terms[kept], np.zeros(kept.sum()), float(np.log(share / max(1.0, done / len(labels)))))
     if not kept.any():
         return model
-    at = np.minimum(np.searchsorted(model.terms, hashes), kept.sum() - 1)
-    use = model.terms[at] == hashes
-    term, where = at[use], which[use]
+    owners, terms_used, places, done = [], [], [], 0
+    for first, _, data, offsets in words.slices(column):
+        hashes, which, owner, _, _ = sentences(data, offsets)
+        at = np.minimum(np.searchsorted(model.terms, hashes), len(model.terms) - 1)
+        use = model.terms[at] == hashes
+        terms_used.append(at[use])
+        places.append(which[use] + done)
+        owners.append(owner + first)
+        done += len(owner)
+    term, where, owner = (np.concatenate(x) for x in (terms_used, places, owners))
     slopes, base_slope = np.full(kept.sum(), 1e-8), 1e-8
     for _ in range(steps):
         odds = model.base + np.bincount(where, model.weights[term], done)
@@ -98,15 +106,17 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 300, rate: flo
     return model
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fits a model on a sample of labelled documents: at most ``SAMPLE_DOCS`` rows and ``SAMPLE_CHARS`` characters.
 
-    The sample takes the least hashes of id and text, each text once; rows without a label or
-    text are left out.
+    The sample is drawn from the labels, by the least hashes of their ids, before any text is
+    read. Rows without a label or text are left out, and each text counts once.
     """
-    order = F.xxhash64(id_col, text_col)
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(order.alias("order"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.orderBy("order").limit(SAMPLE_DOCS)
+    labels = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    labels = labels.select(F.xxhash64(id_col).alias("order"), F.col(id_col), F.col(label_col).cast("int").alias("label"))
+    labels = labels.orderBy("order", "label").limit(SAMPLE_DOCS)
+    rows = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text")).join(F.broadcast(labels), id_col)
+    rows = rows.select("order", "text", "label").orderBy("order", "label").limit(SAMPLE_DOCS)
     size = F.sum(F.length("text")).over(Window.orderBy("order", "label").rowsBetween(Window.unboundedPreceding, 0))
     sample = {r.text: r.label for r in rows.withColumn("size", size).where(F.col("size") <= SAMPLE_CHARS).select("text", "label").collect()}
     return fit(list(sample), np.array(list(sample.values())))
