@@ -18,7 +18,7 @@ from mortwx.operators.joins import prove_small
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are toxic more likely than not, by a model of the labelled ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return toxicity.without_toxic(docs, model)
 
 
