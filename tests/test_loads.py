@@ -219,4 +219,4 @@ def test_weeks_of_any_year(spark):
     years = spark.range(1, 4000).select(F.col("id").cast("int").alias("y"))
     told = F.weekofyear(F.make_date("y", F.lit(12), F.lit(28)))
     assert years.where(iso_weeks_in_year("y") != told).isEmpty()
-    assert spark.range(1).select(iso_weeks_in_year(F.lit(12015)), iso_weeks_in_year(F.lit(None).cast("int")), period_year(F.lit("Y2015-07"))).first()[:] == (53, None, None)
+    assert spark.range(1).select(iso_weeks_in_year(F.lit(12015)), iso_weeks_in_year(F.lit(None).cast("int")), period_year(F.lit("Y2015-07"))).first()[:] == (53, None, 2015)
