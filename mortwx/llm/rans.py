@@ -55,7 +55,9 @@ def scaled(counts: np.ndarray) -> np.ndarray:
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """``ids`` (below 2**32) as one segment."""
-    symbols, coded, counts = np.unique(ids.astype(np.uint32), return_inverse=True, return_counts=True)
+    table = pa.array(ids.astype(np.uint32)).dictionary_encode()
+    symbols, coded = table.dictionary.to_numpy(), table.indices.to_numpy()
+    counts = np.bincount(coded, minlength=len(symbols))
     blocks = -(-len(ids) // BLOCK_IDS)
     freqs = scaled(counts) if len(ids) else counts
     begins = (np.cumsum(freqs) - freqs).astype(np.uint64)
@@ -70,7 +72,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
         words[k, : len(now)][full] = (state[full] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         given[k, : len(now)] = full
         state = np.where(full, state >> _WORD, state)
-        states[: len(now)] = (state // freq << _SCALE) + state % freq + begins[now]
+        whole = state // freq
+        states[: len(now)] = (whole << _SCALE) + (state - whole * freq) + begins[now]
     stream = words.T[given.T]
     checks = zlib.crc32(ids.astype("<u4").tobytes()), zlib.crc32(stream.astype("<u4").tobytes())
     header = _HEADER.pack(MAGIC, len(ids), len(symbols), BLOCK_IDS, *checks)
