@@ -66,8 +66,8 @@ def spread(df: DataFrame, reference: DataFrame) -> DataFrame:
     idle while their observations are expanded. Rows are hashed on the series
     key (file, region, sex, age), which needs no sort and keeps a region that
     holds a large share of the series spread over its many sex and age cells.
-    Large inputs have enough splits and are left as they are, so no extra
-    shuffle is added at scale.
+    A scan with at least as many splits as the parallelism is left as it is; on a
+    cluster with more cores than splits, even a large input is shuffled once.
     """
     if df.isStreaming:
         return df
