@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mortwx.llm.storage import saved
 from mortwx.llm.tokens import encoded, tokenizer_file
 
 # Lengths are summed in blocks of so many, so no task sums over all of them.
@@ -37,8 +38,10 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     cut to the limit), ``total_fitting`` (tokens of the documents that fit whole) and
     ``quantile`` (share of documents that fit). For a limit between two lengths, take the
     next shorter row and add ``docs_longer`` for each token more. Sums run in blocks of
-    lengths and over the blocks.
+    lengths and over the blocks. The histogram is written once, since it is read twice and
+    may stand for the encoding of all documents.
     """
+    histogram = saved(histogram)
     tokens = F.col("n_tokens") * F.col("n_docs")
     histogram = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     blocks = histogram.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens"))
