@@ -2,7 +2,8 @@
 
 Multiple-instance learning: a document is toxic if at least one of its sentences is. Each
 sentence gets a probability from its words, and a noisy-or joins them, so the labels of
-documents train the model of sentences, which then points to the offending ones.
+documents train the model of sentences, which then points to the offending ones. The chance
+that holds without any telling word counts once per document, so length alone raises no score.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _ENDS[list(b".!?\n")] = True
 
 @dataclass
 class ToxicityModel:
-    """Weights of word hashes in a sentence's log-odds."""
+    """Weights of word hashes in a sentence's log-odds; ``base`` is those of a text without such words."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -55,9 +56,14 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return words.word_hashes(data, starts, ends), np.cumsum(new) - 1, text[head], starts[head], ends[tail] if len(head) else head
 
 
-def _either(log_odds: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
-    """Noisy-or: the probability that one sentence of a text is toxic at least."""
-    return -np.expm1(-np.bincount(text, np.logaddexp(0, log_odds), count))
+def _either(log_odds: np.ndarray, text: np.ndarray, count: int, base: float) -> np.ndarray:
+    """Noisy-or: the probability that one sentence of a text is toxic at least.
+
+    Each sentence adds what its words raise above ``base``, which itself counts once per text.
+    """
+    least = np.logaddexp(0, base)
+    raised = np.maximum(np.logaddexp(0, log_odds) - least, 0)
+    return -np.expm1(-np.bincount(text, raised, count) - least * (np.bincount(text, minlength=count) > 0))
 
 
 def fit(texts: list[str | None], labels: np.ndarray, steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> ToxicityModel:
@@ -67,19 +73,18 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 300, rate: flo
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -20.0 if share < 1 else 20.0)
     column = pa.array(texts, pa.string())
-    seen, toxic, done = [], [], 0
+    seen, toxic = [], []
     for first, end, data, offsets in words.slices(column):
         hashes, which, owner, _, _ = sentences(data, offsets)
         bounds = np.searchsorted(owner[which], np.arange(end - first + 1))
         terms, bounds = words.distinct_sorted(hashes, bounds)
         seen.append(terms)
         toxic.append(np.repeat(labels[first:end] > 0, np.diff(bounds)))
-        done += len(owner)
     terms, at, docs = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
     above = np.bincount(at, np.concatenate(toxic), len(terms)) - docs * share
     del seen, toxic, at
     kept = (docs >= LEAST_DOCS) & (np.abs(above) >= LEAST_DEVIATION * np.sqrt(docs * share * (1 - share)))
-    model = ToxicityModel(terms[kept], np.zeros(kept.sum()), float(np.log(share / max(1.0, done / len(labels)))))
+    model = ToxicityModel(terms[kept], np.zeros(kept.sum()), float(np.log(share / (1 - share))))
     if not kept.any():
         return model
     owners, terms_used, places, done = [], [], [], 0
@@ -92,17 +97,20 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 300, rate: flo
         owners.append(owner + first)
         done += len(owner)
     term, where, owner = (np.concatenate(x) for x in (terms_used, places, owners))
+    worded = np.unique(owner)
     slopes, base_slope = np.full(kept.sum(), 1e-8), 1e-8
     for _ in range(steps):
         odds = model.base + np.bincount(where, model.weights[term], done)
-        chance = 1 / (1 + np.exp(-odds))
-        whole = np.clip(_either(odds, owner, len(labels)), 1e-12, 1)[owner]
-        pull = np.where(labels[owner] > 0, -(1 - whole) / whole * chance, chance)
-        change = np.bincount(term, pull[where], kept.sum()) + decay * model.weights
+        chance, least = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-model.base))
+        whole = np.clip(_either(odds, owner, len(labels), model.base), 1e-12, 1)
+        steep = np.where(labels > 0, -(1 - whole) / whole, 1.0)
+        pull = np.where(odds >= model.base, steep[owner], 0.0)
+        change = np.bincount(term, (pull * chance)[where], kept.sum()) + decay * model.weights
+        base_change = float(least * steep[worded].sum() + (pull * (chance - least)).sum())
         slopes += change**2
-        base_slope += pull.sum() ** 2
+        base_slope += base_change**2
         model.weights -= rate * change / np.sqrt(slopes)
-        model.base -= rate * float(pull.sum()) / base_slope**0.5
+        model.base -= rate * base_change / base_slope**0.5
     return model
 
 
@@ -137,7 +145,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text
                 count = len(offsets) - 1
                 hashes, which, owner, start, end = sentences(data, offsets)
                 odds = shared.value.log_odds(hashes, which, len(owner))
-                scores.append(_either(odds, owner, count))
+                scores.append(_either(odds, owner, count, shared.value.base))
                 last = np.lexsort((odds, owner))
                 best = np.full(count, -1)
                 best[owner[last]] = last
@@ -160,7 +168,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5, text
             scores = [np.zeros(0)]
             for _, _, data, offsets in words.slices(batch.column(place)):
                 hashes, which, owner, _, _ = sentences(data, offsets)
-                scores.append(_either(shared.value.log_odds(hashes, which, len(owner)), owner, len(offsets) - 1))
+                scores.append(_either(shared.value.log_odds(hashes, which, len(owner)), owner, len(offsets) - 1, shared.value.base))
             yield batch.filter(pa.array(np.concatenate(scores) < most))
 
     return docs.mapInArrow(kept, docs.schema)

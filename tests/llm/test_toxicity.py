@@ -31,3 +31,15 @@ def test_labels_of_one_kind_or_none(spark, prose):
     for labels, score in (([], 0), ([0, 0], 0), ([1, 1], 1)):
         assert abs(toxicity(docs, fit([prose(k, 5) for k in range(len(labels))], np.array(labels))).first().score - score) < 1e-6
     assert toxicity(docs.limit(0), fit([], np.zeros(0))).collect() == []
+
+
+def test_length_alone_is_not_toxic(spark, prose):
+    texts, labels = made_up(prose, 400, 1)
+    labels[1::100] = 1  # some labels have no insult to go with
+    model = fit(texts, labels)
+    line = prose(5, 12) + ".\n"
+    insult = f"you blorf {prose(6, 5)}!\n"
+    texts = [line, line * 5_000, line * 2_500 + insult + line * 2_500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short, long, toxic = (r.score for r in sorted(toxicity(docs, model).collect()))
+    assert short == long < 0.1 and toxic > 0.5
