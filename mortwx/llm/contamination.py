@@ -5,12 +5,11 @@ own score, kept in blocks of items with the greatest share of each block. Every
 every document is a query. Adding up the greatest shares bounds what any item of a block can
 score, so only blocks that may pass the threshold are scored, and no item above it is missed.
 Items found this way are verified: most of the question and of the answer must stand in the
-document near the passage, word for word.
+document near the passage, word for word. An item that is one text is verified as a whole.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,12 +56,6 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
     return words.mix(hashes[:-1] * np.uint64(31) + hashes[1:]) if len(hashes) > 1 else hashes
 
 
-def split_item(text: str) -> tuple[str, str]:
-    """Question and answer of an item that has both in one text: the answer is the last sentence."""
-    parts = re.split(r"(?<=[.!?])\s+", text.strip())
-    return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, "")
-
-
 def index_items(questions: list[str], answers: list[str]) -> ItemIndex:
     """The index of items given as question and answer texts."""
     whole = _hashes([f"{q} {a}" for q, a in zip(questions, answers)])
@@ -135,8 +128,9 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap, first_word``: each item that a document holds.
 
-    ``questions`` lists (item id, question, answer). One row per row of ``docs`` and item,
-    for its best passage. NULL and empty texts hold nothing; items without a word are
+    ``questions`` lists (item id, question, answer); without an answer, the question alone
+    decides and ``answer_overlap`` is 1. One row per row of ``docs`` and item, for its best
+    passage. NULL and empty texts hold nothing; items without a word are
     skipped; letter case of A-Z, punctuation and other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -174,5 +168,8 @@ def contaminated(
 
 
 def benchmark_questions(items: DataFrame) -> list[tuple]:
-    """(item id, question, answer) of a table ``item_id, text``; a benchmark is small enough to list."""
-    return [(r.item_id, *split_item(r.text)) for r in items.where("text is not null").select("item_id", "text").distinct().collect()]
+    """(item id, question, no answer) of a table ``item_id, text``; a benchmark is small enough to list.
+
+    Nothing in such a text tells its answer apart, so all of it counts as the question.
+    """
+    return [(r.item_id, r.text, "") for r in items.where("text is not null").select("item_id", "text").distinct().collect()]

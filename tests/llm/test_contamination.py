@@ -41,6 +41,14 @@ def test_documents_with_items(spark, prose):
     assert c.contaminated(docs, []).collect() == [] and c.contaminated(docs.limit(0), questions).collect() == []
 
 
+def test_most_of_an_item_in_one_text(spark, prose):
+    body, end = f"{prose(1, 20)}. {prose(2, 15)}.", prose(3, 3) + "."
+    items = spark.createDataFrame([(7, f"{body} {end}"), (8, None)], "item_id long, text string")
+    texts = [f"{prose(4, 90)} {body} {prose(5, 90)}", f"{prose(6, 50)} {body} {prose(7, 3)}.", f"{prose(8, 90)} {end} {prose(9, 90)}", f"{body} {end}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in c.contaminated(docs, c.benchmark_questions(items)).collect()} == {(0, 7), (1, 7), (3, 7)}
+
+
 def test_items_copied_into_documents(spark, data_dir):
     docs, items = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in c.contaminated(docs, c.benchmark_questions(items)).collect()}
