@@ -136,6 +136,7 @@ def _signatures(ranks, size: int, percent: int) -> Callable:
 
 def _with_partner(percent: int) -> Callable:
     """The members of a region whose sketch and size allow a link to another member."""
+    doublings = (-(-100 // percent) - 1).bit_length()  # between the sketch widths of linked sets, at most
 
     def kept(region: pa.Table) -> pa.Table:
         region = region.sort_by("n_shingles")
@@ -143,10 +144,10 @@ def _with_partner(percent: int) -> Callable:
         sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in region["sketch"].combine_chunks()]
         possible = np.zeros(len(sizes), bool)
         ends = np.searchsorted(sizes, 100 * sizes // percent, "right")  # behind the largest partner of each
-        for width in {len(x) for x in sketches}:  # a partner's sketch is as wide or twice as wide
-            rows = np.flatnonzero([len(x) in (width, 2 * width) for x in sketches])
+        for width in {len(x) for x in sketches}:  # wider sketches are folded to this width
+            rows = np.flatnonzero([width <= len(x) <= width << doublings for x in sketches])
             exact = np.array([len(sketches[r]) == width for r in rows])
-            bits = np.stack([x if len(x) == width else x[:width] ^ x[width:] for x in (sketches[r] for r in rows)])
+            bits = np.stack([np.bitwise_xor.reduce(sketches[r].reshape(-1, width)) for r in rows])
             for k, row in enumerate(rows):
                 last = np.searchsorted(rows, ends[row])
                 if last > k + 1:

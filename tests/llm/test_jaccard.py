@@ -52,3 +52,10 @@ def test_matches_all_pairs(spark, prose, size, percent, region_shingles):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(empty).collect() == []
+
+
+def test_links_between_sets_of_very_different_size(spark):
+    words = [f"w{k}" for k in range(1034)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:515])), (3, " ".join(words[:300]))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=5, percent=40)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5, 40) == [(1, 1030, 1), (2, 511, 1), (3, 296, 1)]
