@@ -350,7 +350,7 @@ def weekly_deaths_by_region(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def weekly_deaths_current(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Weekly deaths per region counting each cell's latest delivery once."""
     land = Landing(spark, inputs_dir)
-    return deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw))
+    return deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw, land.raw.files("mortality")))
 
 
 def weekly_deaths_by_country(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -500,7 +500,7 @@ def forecast_weekly_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
     learned from each region's weekly deaths counted from current cell values."""
     land = Landing(spark, inputs_dir)
     land.checkpoints("forecast_weekly_deaths")
-    weekly = deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw))
+    weekly = deaths.weekly_deaths_current(loads.mortality_latest_rows(land.raw, land.raw.files("mortality")))
     return models.forecast_weekly_deaths(models.weekly_series(weekly, land.weather, land.bridge))
 
 
