@@ -7,6 +7,8 @@ worker is involved.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,3 +98,39 @@ def code_prefix(c: Column | str, n: int) -> Column:
 def code_level(c: Column | str) -> Column:
     """Length of a region code, which names its level (5 is a leaf)."""
     return F.length(_col(c))
+
+
+# One field of a CSV line behind its comma: quoted, with inner quotes doubled, or plain.
+CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+
+
+def csv_fields(line: Column | str) -> Column:
+    """The fields of one CSV line as an array of texts, however many there are.
+
+    A quoted field may hold commas, and a doubled quote in it stands for one.
+    Spaces are kept. An empty field is NULL.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD), F.lit(1))
+
+    def plain(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when((F.length(field) > 1) & field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
+
+    return F.transform(fields, plain)
+
+
+def header_names(line: Column | str) -> Column:
+    """The column names of a CSV header line, in lower case, without surrounding
+    spaces and a byte-order mark."""
+    return F.transform(csv_fields(F.regexp_replace(_col(line), "^\uFEFF", "")), lambda name: F.lower(F.trim(name)))
+
+
+def named_fields(fields: Column | str, names: Column | str, columns: Mapping[str, str]) -> list[Column]:
+    """One column per entry of ``columns`` (output name -> header name), picked from
+    ``fields`` by the place of its header name in ``names``; NULL where that lacks it."""
+
+    def field(header: str) -> Column:
+        place = F.array_position(_col(names), header.lower())
+        return F.when(place > 0, F.get(_col(fields), (place - 1).cast("int")))
+
+    return [field(header).alias(name) for name, header in columns.items()]

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from mortwx.functions.parsing import csv_fields, header_names, named_fields
 from mortwx.inputs import RawInputs
 from mortwx.operators.joins import prove_small
 
@@ -173,25 +174,53 @@ def landed_files(spark: SparkSession, root: str, folders=FOLDERS) -> DataFrame:
     return inventory.select("file_id", "folder", "file_name", "bytes", "landed_at", "header")
 
 
-def read_death_series(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per series element of the XML files at ``paths``:
-    ``file_id, geo, sex, age, freq, obs``."""
-    xml = spark.read.format("xml").options(**XML_OPTIONS).schema(XML_SERIES).load(paths)
-    obs = F.transform(
-        F.col("`data:Obs`"),
+def series_texts(text: Column | str) -> Column:
+    """The texts that begin with a series start tag, each up to the next one."""
+    return F.filter(F.split(text, f"(?=<{XML_ROW_TAG}[\\s/>])"), lambda p: p.startswith(f"<{XML_ROW_TAG}"))
+
+
+def _observations(obs: Column) -> Column:
+    return F.transform(
+        obs,
         lambda o: F.struct(
             o["_TIME_PERIOD"].alias("time_period"),
             o["_OBS_VALUE"].alias("obs_value"),
             o["_OBS_STATUS"].alias("obs_status"),
         ),
     )
+
+
+def parsed_series(pieces: DataFrame) -> DataFrame:
+    """The series of ``pieces`` (``file_id, piece``; one text of :func:`series_texts` each):
+    ``file_id, geo, sex, age, freq, obs``.
+
+    A self-closing series ends at its start tag, any other at its end tag, however that is
+    spaced; what follows in the piece belongs to no series.
+    """
+    empty = F.regexp_extract("piece", SELF_CLOSING_SERIES, 0)
+    whole = F.concat(F.substring_index("piece", f"</{XML_ROW_TAG}", 1), F.lit(f"</{XML_ROW_TAG}>"))
+    parsed = pieces.select("file_id", F.from_xml(F.when(empty != "", empty).otherwise(whole), XML_SERIES, XML_OPTIONS).alias("s"))
+    return parsed.select(
+        "file_id",
+        F.col("s._geo").alias("geo"),
+        F.col("s._sex").alias("sex"),
+        F.col("s._age").alias("age"),
+        F.col("s._freq").alias("freq"),
+        _observations(F.col("s").getField("data:Obs")).alias("obs"),
+    )
+
+
+def read_death_series(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per series element of the XML files at ``paths``:
+    ``file_id, geo, sex, age, freq, obs``."""
+    xml = spark.read.format("xml").options(**XML_OPTIONS).schema(XML_SERIES).load(paths)
     return xml.select(
         file_id(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_geo").alias("geo"),
         F.col("_sex").alias("sex"),
         F.col("_age").alias("age"),
         F.col("_freq").alias("freq"),
-        obs.alias("obs"),
+        _observations(F.col("`data:Obs`")).alias("obs"),
     )
 
 
@@ -204,38 +233,9 @@ def read_death_series_split(spark: SparkSession, paths: str | list[str]) -> Data
     piece is a self-closing element or is closed again, and is parsed with
     ``from_xml`` against the declared schema.
     """
-    close = f"</{XML_ROW_TAG}>"
-    records = spark.read.option("lineSep", close).text(paths)
-    pieces = F.filter(F.split("value", f"(?=<{XML_ROW_TAG}[\\s/>])"), lambda p: p.startswith(f"<{XML_ROW_TAG}"))
-    pieces = records.select(F.col("_metadata.file_path").alias("path"), F.explode(pieces).alias("piece"))
-    empty = F.regexp_extract("piece", SELF_CLOSING_SERIES, 0)
-    parsed = pieces.select(
-        "path", F.from_xml(F.when(empty != "", empty).otherwise(F.concat("piece", F.lit(close))), XML_SERIES, XML_OPTIONS).alias("s")
-    )
-    obs = F.transform(
-        F.col("s").getField("data:Obs"),
-        lambda o: F.struct(
-            o["_TIME_PERIOD"].alias("time_period"),
-            o["_OBS_VALUE"].alias("obs_value"),
-            o["_OBS_STATUS"].alias("obs_status"),
-        ),
-    )
-    return parsed.select(
-        file_id(F.col("path")).alias("file_id"),
-        F.col("s._geo").alias("geo"),
-        F.col("s._sex").alias("sex"),
-        F.col("s._age").alias("age"),
-        F.col("s._freq").alias("freq"),
-        obs.alias("obs"),
-    )
-
-
-def _split_csv(value: Column, width: int) -> Column:
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    # quotes inside a quoted field are doubled, as spreadsheet tools write them
-    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = F.from_csv(value, schema, options)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    records = spark.read.option("lineSep", f"</{XML_ROW_TAG}>").text(paths)
+    pieces = records.select(file_id(F.col("_metadata.file_path")).alias("file_id"), F.explode(series_texts("value")).alias("piece"))
+    return parsed_series(pieces)
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str], columns: dict[str, str]) -> DataFrame:
@@ -243,22 +243,10 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str], columns: dict[st
     header name, matched case-insensitively in each file's own header):
     ``file_id, line_no`` and the columns, all text; a column a file lacks is NULL."""
     lines = numbered_lines(spark, paths)
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id",
-        # a byte-order mark, surrounding spaces and quotes are not part of a name
-        F.transform(
-            F.split(F.regexp_replace("value", "^\uFEFF", ""), ","),
-            lambda h: F.lower(F.regexp_replace(F.trim(h), '^"|"$', "")),
-        ).alias("names"),
-    )
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    headers = lines.where(F.col("line_no") == 1).select("file_id", header_names("value").alias("names"))
     data = lines.where(F.col("line_no") > 1).join(prove_small(headers), "file_id")
-    values = data.withColumn("values", _split_csv(F.col("value"), width))
-    picked = []
-    for name, header in columns.items():
-        position = F.array_position("names", header.lower()).cast("int")
-        picked.append(F.when(position > 0, F.element_at("values", position)).alias(name))
-    return values.select("file_id", "line_no", *picked)
+    data = data.select("file_id", "line_no", "names", csv_fields("value").alias("fields"))
+    return data.select("file_id", "line_no", *named_fields("fields", "names", columns))
 
 
 def raw_inputs(
