@@ -38,3 +38,12 @@ def iso_weeks_in_year(year: Column | str) -> Column:
         return F.pmod(y + F.floor(y / 4) - F.floor(y / 100) + F.floor(y / 400), F.lit(7))
 
     return F.when((last_weekday(y) == 4) | (last_weekday(y - 1) == 3), 53).when(y.isNotNull(), 52)
+
+
+def iso_week_number(year: Column | str, week: Column | str) -> Column:
+    """Running number of an ISO week, one more than that of the week before it, also where a
+    year begins."""
+    y = _col(year).cast("long") - 1
+    # January 4 always lies in week 1; days count from a Monday
+    january_4 = y * 365 + F.floor(y / 4) - F.floor(y / 100) + F.floor(y / 400) + 3
+    return F.floor(january_4 / 7) + _col(week)

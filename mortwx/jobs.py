@@ -23,7 +23,7 @@ from mortwx.operators.regions import missing_ancestors
 from mortwx.operators.selection import scan_folder as select_landed
 from mortwx.operators.joins import DEFAULT_BROADCAST_ROWS, prove_small
 from mortwx.operators.weather import parse_weather
-from mortwx.plans import approx, climate, deaths, loads, marts, models, quality, reports
+from mortwx.plans import approx, climate, deaths, facts, loads, marts, models, quality, recurring, reports, revisions
 from mortwx.sinks.files import write_report_csv
 from mortwx.sinks.tables import Warehouse, ensure_checkpoint_dir, job_warehouse
 
@@ -40,6 +40,9 @@ INCREMENTAL_CUTOFF = dt.datetime(2022, 1, 1)
 # Years replaced by the partial reload job.
 RELOAD_YEARS = (2015, 2019)
 
+# Landing times (from, to before) of the mortality files that the withdrawal job takes back.
+WITHDRAWN = (dt.datetime(2022, 6, 1), dt.datetime(2022, 7, 1))
+
 # Cached relations are computed lazily per job; nothing is persisted.
 
 
@@ -183,6 +186,37 @@ def upsert_weather_latest(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return loads.upsert_weather_latest(land.raw, land.warehouse("upsert_weather_latest"))
 
 
+def load_new_files(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Two recurring imports, of the files landed before the cutoff and then of all others;
+    returns each selected file with the run that imported it and its number of stored rows."""
+    land = Landing(spark, inputs_dir)
+    return recurring.import_in_turn(land.raw, land.warehouse("load_new_files"), [INCREMENTAL_CUTOFF, None])
+
+
+def withdraw_mortality_files(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Merge every delivery, then take those of one month back out; returns the changed cells."""
+    land = Landing(spark, inputs_dir)
+    warehouse = land.warehouse("withdraw_mortality_files")
+    loads.upsert_mortality_latest(land.raw, warehouse)
+    since, before = WITHDRAWN
+    return revisions.withdraw_files(land.raw, warehouse, loads.files_landed(land.raw, "mortality", before=before, since=since))
+
+
+def region_month_facts(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Store the central fact table of deaths and weather per region and month; returns it."""
+    land = Landing(spark, inputs_dir)
+    return facts.store_facts(land.raw, land.warehouse("region_month_facts"), land.nuts, land.bridge)
+
+
+def refresh_region_month_facts(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Store the fact table of the files landed before the cutoff, then bring in the others;
+    returns the region-months that this added or changed."""
+    land = Landing(spark, inputs_dir)
+    warehouse = land.warehouse("refresh_region_month_facts")
+    facts.store_facts(land.raw, warehouse, land.nuts, land.bridge, before=INCREMENTAL_CUTOFF)
+    return facts.refresh_facts(land.raw, warehouse, land.nuts, land.bridge)
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -205,11 +239,11 @@ def report_deaths_weather(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """
     land = Landing(spark, inputs_dir)
     codes = land.bounded_by_nuts(reports.country_region_codes(land.nuts, None, FLAGSHIP_COUNTRY_CODE))
-    facts = mortality_rows(
+    rows = mortality_rows(
         land.raw.death_series, land.raw.files("mortality"), regions=codes
     )
     return reports.deaths_weather_report(
-        facts, land.nuts, land.weather, land.bridge, None, FLAGSHIP_YEARS, codes=codes
+        rows, land.nuts, land.weather, land.bridge, None, FLAGSHIP_YEARS, codes=codes
     )
 
 
@@ -334,6 +368,11 @@ def cube_total_consistency(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return quality.cube_total_consistency(Landing(spark, inputs_dir).raw)
 
 
+def generated_quality_checks(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Rules drawn from the files landed before the cutoff, applied to the later ones."""
+    return quality.checks_of_deliveries(Landing(spark, inputs_dir).raw, INCREMENTAL_CUTOFF)
+
+
 def provisional_share(spark: SparkSession, inputs_dir: str) -> DataFrame:
     land = Landing(spark, inputs_dir)
     observations = mortality_rows(land.raw.death_series, land.raw.files("mortality"), keep_status=True)
@@ -382,6 +421,18 @@ def excess_mortality_by_country(spark: SparkSession, inputs_dir: str) -> DataFra
     return deaths.excess_mortality_by_country(land.mortality, land.nuts)
 
 
+def excess_mortality_waves(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Runs of at least four weeks with more deaths than in the years before, per country."""
+    land = Landing(spark, inputs_dir)
+    return deaths.excess_mortality_waves(loads.mortality_latest_rows(land.raw, land.raw.files("mortality")), land.nuts)
+
+
+def deaths_as_known(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Deaths per country and year as they were known at each month end."""
+    land = Landing(spark, inputs_dir)
+    return revisions.deaths_as_known(land.raw, land.nuts)
+
+
 def rolling_deaths_4week(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return deaths.rolling_deaths_4week(Landing(spark, inputs_dir).mortality)
 
@@ -468,6 +519,19 @@ def hot_month_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return marts.hot_month_deaths(Landing(spark, inputs_dir).mart)
 
 
+def heat_cold_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Deaths that go with cold and with heat, per country."""
+    land = Landing(spark, inputs_dir)
+    latest = loads.mortality_latest_rows(land.raw, land.raw.files("mortality"))
+    return marts.heat_cold_deaths(latest, land.nuts, land.weather, land.bridge)
+
+
+def weather_for_all_deaths(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Every region-month with deaths beside the weather of its nearest measured surroundings."""
+    land = Landing(spark, inputs_dir)
+    return facts.weather_for_all_deaths(deaths.monthly_deaths_by_region(land.mortality, land.bridge), land.weather)
+
+
 # --- approximate ----------------------------------------------------------------
 
 

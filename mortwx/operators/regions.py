@@ -42,12 +42,12 @@ def leaf_lines(sheet: DataFrame) -> DataFrame:
     return leaves
 
 
-def flatten_regions(sheet: DataFrame) -> DataFrame:
+def flatten_regions(sheet: DataFrame, *keep: str) -> DataFrame:
     """One row per leaf line and combination of ancestor lines of the same file.
 
     Inner joins drop a leaf missing any ancestor in its own file. Ancestor
     relations are a fraction of the sheet, which is itself a dimension, so Spark
-    broadcasts them by its own size estimate.
+    broadcasts them by its own size estimate. ``keep`` names further columns of the leaf line.
     """
     rows = leaf_lines(sheet)
     for name_column, n, _ in ANCESTORS:
@@ -56,15 +56,16 @@ def flatten_regions(sheet: DataFrame) -> DataFrame:
         F.rtrim("code").alias("nuts_code"),
         *[F.col(name_column).alias(stored) for name_column, _, stored in ANCESTORS],
         F.col("level_3").alias("area_name"),
+        *keep,
     )
 
 
-def regions_table_rows(region_sheet: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def regions_table_rows(region_sheet: DataFrame, files: DataFrame | None = None, *keep: str) -> DataFrame:
     """What the region load stores, before its key check."""
     sheet = region_sheet
     if files is not None:
         sheet = lines_of_files(sheet, files)
-    return flatten_regions(sheet)
+    return flatten_regions(sheet, *keep)
 
 
 def missing_ancestors(region_sheet: DataFrame, files: DataFrame | None = None) -> DataFrame:

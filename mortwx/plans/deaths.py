@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mortwx.functions.calendar import iso_weeks_in_year
+from mortwx.functions.calendar import iso_week_number, iso_weeks_in_year
 from mortwx.functions.parsing import code_prefix
 from mortwx.operators.joins import with_country
 
@@ -166,6 +166,44 @@ def excess_mortality_by_country(mortality: DataFrame, nuts: DataFrame, baseline_
     return excess.withColumn("excess_share", share)
 
 
+def excess_mortality_waves(latest: DataFrame, nuts: DataFrame, least_weeks: int = 4, baseline_years: int = 5) -> DataFrame:
+    """Unbroken runs of at least ``least_weeks`` ISO weeks in which a country's deaths exceed
+    the mean of the same week in the ``baseline_years`` years before.
+
+    ``latest`` holds the current count of each cell. Week 53 is held against week 52 of the
+    earlier years. Weeks that their year lacks, weeks without any count and regions that the
+    dimension lacks are left out. Columns: ``country_name, first_year, first_week, last_year,
+    last_week, weeks, deaths, excess, peak_deaths``.
+    """
+    year, week = F.col("year"), F.col("week")
+    per_region = latest.where((week >= 1) & (week <= iso_weeks_in_year(year))).groupBy("nuts", "year", "week").agg(F.sum("number").alias("deaths"))
+    weekly = with_country(per_region, nuts, "nuts", "inner").groupBy("country_name", "year", "week").agg(F.sum("deaths").alias("deaths"))
+    weekly = weekly.where(F.col("deaths").isNotNull())
+
+    # what each week is compared with; a week 52 also stands in for the years' weeks 53
+    actual = weekly.select("*", week.alias("as_week"), F.when(week <= 52, F.col("deaths")).alias("usual"))
+    stand_in = weekly.where(week == 52).select("*", F.lit(53).alias("as_week"), F.col("deaths").alias("usual"))
+    prior = Window.partitionBy("country_name", "as_week").orderBy("year").rangeBetween(-baseline_years, -1)
+    weekly = actual.unionByName(stand_in).withColumn("baseline", F.avg("usual").over(prior))
+    above = weekly.where((week == F.col("as_week")) & (F.col("deaths") > F.col("baseline")))
+
+    # neighbouring weeks have neighbouring numbers, so a run keeps its distance to its row numbers
+    in_time = Window.partitionBy("country_name").orderBy("year", "week")
+    runs = above.withColumn("run", iso_week_number(year, week) - F.row_number().over(in_time))
+    first, last = F.min(F.struct("year", "week")), F.max(F.struct("year", "week"))
+    waves = runs.groupBy("country_name", "run").agg(
+        first["year"].alias("first_year"),
+        first["week"].alias("first_week"),
+        last["year"].alias("last_year"),
+        last["week"].alias("last_week"),
+        F.count(F.lit(1)).cast("int").alias("weeks"),
+        F.sum("deaths").alias("deaths"),
+        F.sum(F.col("deaths") - F.col("baseline")).alias("excess"),
+        F.max("deaths").alias("peak_deaths"),
+    )
+    return waves.where(F.col("weeks") >= least_weeks).drop("run")
+
+
 def rolling_deaths_4week(mortality: DataFrame, weeks: int = 4) -> DataFrame:
     """Moving total over a region's last ``weeks`` weekly rows present in the data.
 

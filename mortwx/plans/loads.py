@@ -286,10 +286,10 @@ WEATHER_KEY = ["year", "month", "nuts"]
 WEATHER_MEASURES = [c for c in WEATHER_COLUMNS if c not in WEATHER_KEY]
 
 
-def mortality_latest_rows(raw: RawInputs, files: DataFrame) -> DataFrame:
+def mortality_latest_rows(raw: RawInputs, files: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Current death count per region, sex, age band and week in ``files``, with the landing
-    time and file of the delivery it comes from."""
-    rows = mortality_rows(raw.death_series, files, keep_file=True).where(
+    time and file of the delivery it comes from; only of ``regions`` (``nuts``) when given."""
+    rows = mortality_rows(raw.death_series, files, keep_file=True, regions=regions).where(
         F.col("year").isNotNull() & F.col("week").isNotNull()
     )
     rows = join_small(rows, raw.landed_files.select("file_id", "landed_at"), "file_id")

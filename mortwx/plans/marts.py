@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mortwx.operators.joins import with_country
 from mortwx.plans.reports import REPORT_MEASURES
 
 DEFAULT_HOT_THRESHOLD = 20.0
@@ -85,3 +86,36 @@ def hot_month_deaths(mart: DataFrame, threshold: float = DEFAULT_HOT_THRESHOLD)
     return rows.groupBy("country_name", "year", hot).agg(
         F.count(F.lit(1)).alias("weeks"), F.avg("totalmort").alias("avg_deaths")
     )
+
+
+def heat_cold_deaths(latest: DataFrame, nuts: DataFrame, weather: DataFrame, bridge: DataFrame, width: int = 2) -> DataFrame:
+    """Per country, how many deaths go with cold and with heat: ``country_name, mildest_band,
+    weeks, deaths, cold_deaths, heat_deaths``.
+
+    ``latest`` holds the current count of each cell. A region's weekly deaths are taken
+    relative to their mean over its year and averaged per band of ``width`` degrees of the
+    month's mean temperature. The mildest band is the one of the lowest such level among those
+    with at least the average number of region-weeks; of equal ones, the colder. What a band's
+    level exceeds that of the mildest is put down to cold below it and to heat above.
+    """
+    weekly = latest.groupBy("nuts", "year", "week").agg(F.sum("number").alias("deaths")).where(F.col("deaths").isNotNull())
+    weekly = weekly.join(bridge.select("year", "week", "month"), ["year", "week"])
+    measured = weather.where(F.col("mean_avgT").isNotNull()).select("nuts", "year", "month", (F.floor(F.col("mean_avgT") / width) * width).cast("int").alias("band"))
+    weekly = with_country(weekly.join(measured, ["nuts", "year", "month"]), nuts, how="inner")
+    usual = F.avg("deaths").over(Window.partitionBy("nuts", "year"))  # at most a year's weeks
+    weekly = weekly.withColumn("usual", usual).where(F.col("usual") != 0)
+    bands = weekly.groupBy("country_name", "band").agg(
+        F.count(F.lit(1)).alias("weeks"), F.sum("deaths").alias("deaths"), F.avg(F.col("deaths") / F.col("usual")).alias("level")
+    )
+    country = Window.partitionBy("country_name")
+    bands = bands.withColumn("common", F.col("weeks") >= F.avg("weeks").over(country))
+    bands = bands.withColumn("mildest", F.min(F.when(F.col("common"), F.struct("level", "band"))).over(country))
+    excess = F.when(F.col("level") != 0, F.col("deaths") * (1 - F.col("mildest.level") / F.col("level"))).otherwise(0.0)
+    side = F.col("band") - F.col("mildest.band")
+    return bands.groupBy("country_name").agg(
+        F.first("mildest.band").alias("mildest_band"),
+        F.sum("weeks").alias("weeks"),
+        F.sum("deaths").alias("deaths"),
+        F.sum(F.when(side < 0, excess).otherwise(0.0)).alias("cold_deaths"),
+        F.sum(F.when(side > 0, excess).otherwise(0.0)).alias("heat_deaths"),
+    )

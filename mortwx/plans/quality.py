@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from mortwx.operators.mortality import (
     is_leaf_age,
     is_leaf_region,
     is_leaf_sex,
+    mortality_rows,
     parse_observations,
     quarantine_reason,
     series_of_files,
     spread,
 )
 from mortwx.operators.selection import selected_files
-from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure
+from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure, weather_rows_loaded
 from mortwx.sinks.tables import Warehouse
 
 
@@ -150,3 +153,77 @@ def cube_total_consistency(raw: RawInputs) -> DataFrame:
         F.col("cell").alias("geo"), "sex", "age", "year", "week", "reported", leaves_sum.alias("leaves"),
         (F.col("reported") - leaves_sum).alias("difference"),
     )
+
+
+# How far the share of NULLs in new rows may exceed that of the history.
+NULL_TOLERANCE = 0.01
+
+
+def generated_checks(rows: DataFrame, table: str, is_new: str = "is_new") -> DataFrame:
+    """Rules drawn from the rows loaded earlier, applied to those where ``is_new`` is true:
+    ``table_name, column_name, rule, expected, actual, passed``.
+
+    Every column gets ``nulls`` (share of NULLs, with a small tolerance), numeric ones
+    ``minimum`` and ``maximum``, and text ones ``unseen`` (distinct new values that the history
+    lacks). ``passed`` is NULL where either side has nothing to compare.
+
+    One pass over the rows gives a profile per combination of text values. All rules follow from
+    that much smaller relation.
+    """
+    columns = [c for c in rows.columns if c != is_new]
+    texts = [c for c in columns if rows.schema[c].dataType.simpleString() == "string"]
+    numbers = [c for c in columns if c not in texts]
+    # column -> (NULLs, least, greatest), as doubles
+    per_number = [
+        F.struct(F.count_if(F.col(c).isNull()).alias("nulls"), F.min(c).cast("double").alias("least"), F.max(c).cast("double").alias("greatest")).alias(c)
+        for c in numbers
+    ]
+    profile = rows.groupBy(is_new, *texts).agg(F.count(F.lit(1)).alias("_rows"), *per_number)
+
+    def part(column: str, kind: str, value, nulls, least, greatest):
+        fields = {"column_name": F.lit(column), "kind": F.lit(kind), "value": value, "nulls": nulls, "least": least, "greatest": greatest}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    parts = [part(c, "number", no_text, F.col(c)["nulls"], F.col(c)["least"], F.col(c)["greatest"]) for c in numbers]
+    parts += [part(c, "text", F.col(c), F.when(F.col(c).isNull(), F.col("_rows")).otherwise(0), no_number, no_number) for c in texts]
+    values = profile.select(is_new, "_rows", F.inline(F.array(*parts)))
+
+    def side(value: str, new: bool):
+        return F.when(F.col(is_new) == new, F.col(value))
+
+    def sides(make, of: str):
+        return [make(side(of, new)).alias(f"{name}_{of}") for new, name in ((False, "old"), (True, "new"))]
+
+    sums = [*sides(F.sum, "_rows"), *sides(F.sum, "nulls"), *sides(F.min, "least"), *sides(F.max, "greatest")]
+    per_value = values.groupBy("column_name", "kind", "value").agg(*sums)
+    unseen = F.col("value").isNotNull() & F.col("new__rows").isNotNull() & F.col("old__rows").isNull()
+    again = {"_rows": F.sum, "nulls": F.sum, "least": F.min, "greatest": F.max}
+    totals = per_value.groupBy("column_name", "kind").agg(
+        F.count_if(unseen).alias("unseen"), *[make(f"{s}_{name}").alias(f"{s}_{name}") for name, make in again.items() for s in ("old", "new")]
+    )
+
+    def rule(name: str, expected, actual, passed):
+        return F.struct(F.lit(name).alias("rule"), expected.cast("double").alias("expected"), actual.cast("double").alias("actual"), passed.alias("passed"))
+
+    old, new = ({name: F.col(f"{s}_{name}") for name in again} for s in ("old", "new"))
+    share_old, share_new = old["nulls"] / old["_rows"], new["nulls"] / new["_rows"]
+    count = F.when(new["_rows"].isNotNull(), F.col("unseen"))
+    nulls = rule("nulls", share_old, share_new, share_new <= share_old + NULL_TOLERANCE)
+    rules = F.when(F.col("kind") == "text", F.array(nulls, rule("unseen", F.lit(0), count, count == 0))).otherwise(
+        F.array(
+            nulls,
+            rule("minimum", old["least"], new["least"], new["least"] >= old["least"]),
+            rule("maximum", old["greatest"], new["greatest"], new["greatest"] <= old["greatest"]),
+        )
+    )
+    return totals.select(F.lit(table).alias("table_name"), "column_name", F.inline(rules))
+
+
+def checks_of_deliveries(raw: RawInputs, cutoff: dt.datetime) -> DataFrame:
+    """:func:`generated_checks` of the mortality and weather rows of the files landed at or after
+    ``cutoff``, by those landed before."""
+    landed = raw.landed_files.select("file_id", (F.col("landed_at") >= F.lit(cutoff)).alias("is_new"))
+    mortality = join_small(mortality_rows(raw.death_series, raw.files("mortality"), keep_file=True), landed, "file_id")
+    weather = join_small(weather_rows_loaded(raw.weather_rows, raw.files("weather"), "file_id"), landed, "file_id")
+    return generated_checks(mortality.drop("file_id"), "mortality").unionByName(generated_checks(weather.drop("file_id"), "weather"))

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mortwx.schemas import SCHEMAS
 
@@ -122,13 +123,14 @@ class Warehouse:
         )
         self._refresh(name)
 
-    def empty_partition(self, name: str, column: str, value: int) -> None:
-        """Remove every row of one partition of a partitioned table.
+    def empty_partition(self, name: str, column: str, value: int, schema: StructType | None = None) -> None:
+        """Remove every row of one partition of a partitioned table. ``schema`` is needed for
+        tables other than the four loaded ones.
 
         The table is attached to the session catalog as an external table for
         the statement and detached again; detaching leaves its files alone.
         """
-        schema = SCHEMAS[name]
+        schema = schema or SCHEMAS[name]
         data_cols = [f for f in schema.fields if f.name != column]
         part = next(f for f in schema.fields if f.name == column)
         ident = f"mortwx_{name}_{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,7 @@ KEY_BREAKS = {
     "nuts": """SELECT count(*) FROM (SELECT nuts_code, count(*) AS n FROM nuts GROUP BY nuts_code)
                WHERE n > 1 OR nuts_code IS NULL OR length(nuts_code) > 5""",
 }
-KEYED_TABLES = {"load_weather": ["weather"], "load_regions": ["nuts"], "load_all": ["weather", "nuts"]}
+KEYED_TABLES = {"load_weather": ["weather"], "load_regions": ["nuts"], "load_all": ["weather", "nuts"], "load_new_files": ["weather", "nuts"], "region_month_facts": ["weather", "nuts"], "refresh_region_month_facts": ["weather", "nuts"]}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -32,6 +32,9 @@ def landing(request, data_dir):
 def test_job_matches_reference(spark, landing, name):
     folder, con = landing
     broken = [t for t in KEYED_TABLES.get(name, []) if con.execute(statement(KEY_BREAKS[t])).fetchone()[0] > 0]
+    if broken and name == "load_new_files":  # leaves the files for a later run
+        assert {r["run"] for r in jobs.load_new_files(spark, folder).collect()} == {None}
+        return
     if broken:
         with pytest.raises(KeyViolation):
             getattr(jobs, name)(spark, folder)
