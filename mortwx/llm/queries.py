@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortwx.llm import contamination, jaccard, lengths, packing, personal, quality, rans, substrings, toxicity
+from mortwx.llm import clusters, contamination, jaccard, lengths, negatives, packing, personal, quality, rans, substrings, toxicity
 from mortwx.llm.storage import shared_folder
 
 
@@ -75,3 +75,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     fixed = named(F.filter("spans", lambda s: s["kind"] != "secret"))
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(fixed, 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with the label of every seventh moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", label), lambda vec_id: vec_id % 100 == 0)
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vectors in eight clusters, after ten rounds."""
+    return clusters.k_means(_table(spark, tables_dir, "embeddings"))
