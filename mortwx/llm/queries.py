@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortwx.llm import clusters, contamination, jaccard, lengths, negatives, packing, personal, quality, rans, substrings, toxicity
+from mortwx.llm import clusters, contamination, jaccard, lengths, negatives, ngrams, packing, personal, quality, rans, substrings, toxicity
 from mortwx.llm.storage import shared_folder
 
 
@@ -86,3 +86,11 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vectors in eight clusters, after ten rounds."""
     return clusters.k_means(_table(spark, tables_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a model of the texts of four fifths of the ids."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = ngrams.log_likelihoods(docs, ngrams.train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
