@@ -57,20 +57,51 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class CachedTokenizer:
-    """Encodes Arrow string arrays with a ``tokenizers`` file; special tokens count as plain text."""
+    """Encodes Arrow string arrays with a ``tokenizers`` file, to the ids that it gives for whole texts."""
 
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
+        # texts that hold one of these are encoded whole, since it may end up in several pieces
+        self.added = [t.content.encode("utf-8") for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keys = np.zeros(SLOTS, np.uint64)
         self.lengths = np.zeros(SLOTS, np.uint8)
         self.ids = np.zeros((SLOTS, WIDTH), np.uint32 if self.tokenizer.get_vocab_size() > 1 << 16 else np.uint16)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in ``data``, and per text where its ids begin (one more at the end)."""
+        raw = data.tobytes()
+        if not (whole := self._with_added_tokens(raw, offsets)):
+            return self._encode_pieces(data, offsets)
+        parts, counts, first = [], [], 0
+        for text in [*whole, len(offsets) - 1]:
+            span = offsets[first : text + 1]
+            ids, bounds = self._encode_pieces(data[span[0] : span[-1]], span - span[0])
+            parts.append(ids)
+            counts.append(np.diff(bounds))
+            if text < len(offsets) - 1:
+                ids = self.tokenizer.encode(raw[offsets[text] : offsets[text + 1]].decode("utf-8"), add_special_tokens=False).ids
+                parts.append(np.array(ids, np.uint32))
+                counts.append([len(ids)])
+            first = text + 1
+        return np.concatenate(parts), np.concatenate([[0], *counts]).cumsum()
+
+    def _with_added_tokens(self, raw: bytes, offsets: np.ndarray) -> list[int]:
+        """The texts in which an added token stands, in ascending order."""
+        found: set[int] = set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                if at + len(token) <= offsets[text + 1]:
+                    found.add(text)
+                    at = int(offsets[text + 1]) - 1
+                at = raw.find(token, at + 1)
+        return sorted(found)
+
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = _cuts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from mortwx.llm import words
 from mortwx.llm.tokens import CachedTokenizer, tokenizer_file
@@ -21,8 +22,11 @@ def encoded(name, texts):
     return out
 
 
+FRESH = {name: Tokenizer.from_str(tokenizer_file(name)) for name in FILES}
+
+
 def direct(name, texts):
-    return [e.ids for e in CACHED[name].tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [e.ids for e in FRESH[name].encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 ODD = [
@@ -44,6 +48,13 @@ def test_any_mixture_of_spaces_and_letters(texts):
         assert encoded(name, texts) == direct(name, texts)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", " ", "a.", "é"]), max_size=5).map("".join), max_size=6))
+def test_texts_that_hold_special_tokens(texts):
+    for name in FILES:
+        assert encoded(name, texts) == direct(name, texts)
+
+
 def test_no_texts():
     ids, bounds = CACHED[FILES[0]].encode(np.zeros(0, np.uint8), np.zeros(1, np.int64))
     assert len(ids) == 0 and bounds.tolist() == [0]
