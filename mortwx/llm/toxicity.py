@@ -21,6 +21,8 @@ from mortwx.llm import words
 # The labelled sample that the model is fitted on, in documents and in characters.
 SAMPLE_DOCS = 6_000
 SAMPLE_CHARS = 24_000_000
+# Longer texts are left out of the sample, so that none of them takes the place of all others.
+SAMPLE_TEXT = 40_000
 # A word counts if its share of toxic documents is so many standard errors off the average.
 LEAST_DEVIATION = 5.0
 LEAST_DOCS = 3
@@ -118,12 +120,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fits a model on a sample of labelled documents: at most ``SAMPLE_DOCS`` rows and ``SAMPLE_CHARS`` characters.
 
     The sample is drawn from the labels, by the least hashes of their ids, before any text is
-    read. Rows without a label or text are left out, and each text counts once.
+    read. Rows without a label or text and texts over ``SAMPLE_TEXT`` characters are left out, and
+    each text counts once.
     """
     labels = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     labels = labels.select(F.xxhash64(id_col).alias("order"), F.col(id_col), F.col(label_col).cast("int").alias("label"))
     labels = labels.orderBy("order", "label").limit(SAMPLE_DOCS)
-    rows = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text")).join(F.broadcast(labels), id_col)
+    rows = docs.where(F.length(text_col) <= SAMPLE_TEXT).select(id_col, F.col(text_col).alias("text")).join(F.broadcast(labels), id_col)
     rows = rows.select("order", "text", "label").orderBy("order", "label").limit(SAMPLE_DOCS)
     size = F.sum(F.length("text")).over(Window.orderBy("order", "label").rowsBetween(Window.unboundedPreceding, 0))
     sample = {r.text: r.label for r in rows.withColumn("size", size).where(F.col("size") <= SAMPLE_CHARS).select("text", "label").collect()}

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from mortwx.llm.toxicity import fit, toxicity
+from mortwx.llm.toxicity import SAMPLE_TEXT, fit, toxicity, train
 
 
 def made_up(prose, count, seed):
@@ -43,3 +43,13 @@ def test_length_alone_is_not_toxic(spark, prose):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     short, long, toxic = (r.score for r in sorted(toxicity(docs, model).collect()))
     assert short == long < 0.1 and toxic > 0.5
+
+
+def test_an_over_long_text_does_not_empty_the_sample(spark, prose):
+    texts, labels = made_up(prose, 300, 1)
+    rows = [(k, t, int(y)) for k, (t, y) in enumerate(zip(texts, labels))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, marks = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    huge = spark.createDataFrame([(k, "word " * SAMPLE_TEXT) for k in range(300, 320)], "doc_id long, text string")
+    more = marks.union(huge.selectExpr("doc_id", "0"))
+    assert (train(docs.union(huge), more).terms == train(docs, marks).terms).all() and len(train(docs, marks).terms)
