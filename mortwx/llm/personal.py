@@ -144,11 +144,12 @@ def personal_spans(docs: DataFrame, text_col: str = "text", keep_text: bool = Tr
 
     The kinds are those of ``KINDS`` and ``secret``, in this order and then by start. Secrets
     never overlap the other kinds, which may overlap each other. NULL texts have no spans. All
-    rows and columns stay, but for the text if ``keep_text`` is false.
+    rows and columns stay, but for the text if ``keep_text`` is false. A column ``spans`` is replaced.
     """
-    names = [c for c in docs.columns if keep_text or c != text_col]
-    found = _found(docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit(""))))
-    found = saved(found.select(*names, "_base", "_codes"))
+    names = [c for c in docs.columns if (keep_text or c != text_col) and c != "spans"]
+    # the columns travel in one of their own, so that none of them meets a helper's name
+    found = _found(docs.select(F.struct(*names).alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")))
+    found = saved(found.select("_row", "_base", "_codes"))
     voted = found.select(F.explode("_codes").alias("c")).groupBy(*[F.col(f"c.{k}").alias(k) for k in LABELERS]).count().collect()
     weights, base = fit_votes([tuple(r[k] for k in LABELERS) for r in voted], [r["count"] for r in voted])
 
@@ -158,7 +159,7 @@ def personal_spans(docs: DataFrame, text_col: str = "text", keep_text: bool = Tr
             odds += F.coalesce(2 * c[name] - 1, F.lit(0)) * float(weight)
         return odds > 0
 
-    return found.select(*names, F.concat("_base", _of_kind("secret", F.filter("_codes", secret))).alias("spans"))
+    return found.select(*[F.col("_row")[c].alias(c) for c in names], F.concat("_base", _of_kind("secret", F.filter("_codes", secret))).alias("spans"))
 
 
 def masked(found: DataFrame, text_col: str = "text") -> DataFrame:

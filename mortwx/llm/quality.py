@@ -70,8 +70,9 @@ def quality_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    held = docs.select("*", F.struct(words.alias("words"), lines.alias("lines")).alias("_parts"))
-    words, lines = F.col("_parts.words"), F.col("_parts.lines")
+    parts = "_".join(["parts", *docs.columns])  # a name that no column has
+    held = docs.select("*", F.struct(words.alias("words"), lines.alias("lines")).alias(parts))
+    words, lines = F.col(f"`{parts}`.words"), F.col(f"`{parts}`.lines")
     return held.select(
         *docs.columns,
         F.size(words).cast("long").alias("n_words"),

@@ -28,7 +28,7 @@ def test_fixed_kinds(spark):
     pieces = ["a.b", "@", "x-y.zz", "+", "1", "23", "255", "256", ".", ".", "-", " ", " ", "(", ")", "é", "𝒳", "%", "4111111111111111", "4111 1111-1111 1111", "+49 (30) 1234-567", "\n", "007", "٣"]
     texts = [None, "", "a@b.c+x@d.e", "a@b.c.d@e.f", "1.2.3.4.5.6.7.8", "+1 23", "9" * 40, "4111111111111111 9", "a" * 3000 + "@", "." * 2000 + "1.1.1.1", "0000.0.0.01 99999999999.1.1.1"]
     texts += ["".join(rng.choices(pieces, k=rng.randrange(1, 25))) for _ in range(1500)]
-    docs = spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, spans string").drop("spans")
+    docs = spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, spans string")
     for row in personal_spans(docs).collect():
         assert [tuple(s) for s in row.spans if s.kind != "secret"] == expected(row.text), row.text
 
@@ -43,3 +43,10 @@ def test_secrets_and_masks(spark, prose):
         assert found[k].text == texts[k].replace(key[k % 9:], "<secret>")
     assert [r.text for r in found[40:]] == ["mail é<email> é ip <ip>.", "plain", None, ""]
     assert personal_spans(docs.limit(0)).collect() == []
+
+
+def test_columns_named_like_helpers_survive(spark):
+    names = ["doc_id", "_text", "_base", "_codes", "_hits", "_digits", "_row", "text"]
+    row = ("1", "a", "b", "c", "d", "e", "f", "mail a@b.org")
+    found = masked(personal_spans(spark.createDataFrame([row], names)))
+    assert found.columns == names and tuple(found.first()) == (*row[:-1], "mail <email>")
