@@ -27,10 +27,10 @@ from mortwx.llm import words
 from mortwx.llm.storage import shared_folder
 
 # Text bytes per shard, and word pairs that a worker holds before it passes them on.
-SHARD_BYTES = 1 << 24
-PAIRS = 1 << 21
+SHARD_BYTES = 1 << 23
+PAIRS = 1 << 20
 # Tokens that are looked up at once.
-TOKENS = 1 << 20
+TOKENS = 1 << 19
 
 ID_BITS = 48
 # What stands before the first word and behind the last one.
@@ -161,7 +161,10 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Distinct keys in ascending order, their summed counts and where each first stood."""
     order = np.argsort(keys, kind="stable")
     heads = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    return keys[order[heads]], np.add.reduceat(counts[..., order], heads, axis=-1) if len(heads) else counts, order[heads]
+    sums = np.zeros((*counts.shape[:-1], len(heads)), np.int64)
+    for summed, row in zip(np.atleast_2d(sums), np.atleast_2d(counts)) if len(heads) else ():
+        summed[:] = np.add.reduceat(row[order], heads)
+    return keys[order[heads]], sums, order[heads]
 
 
 PAIR_ROWS = "shard long, before binary, runs binary, tokens binary, counts binary"
@@ -243,10 +246,11 @@ def train(docs: DataFrame, text_col: str = "text") -> PairModel:
         hashes, counts, first = _merged(pair_hashes(before, tokens), counts)
         model.write(f"pairs-{key[0].as_py()}", hashes, counts)
         before, tokens = before[first], tokens[first]
-        contexts = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)])
-        behind = np.zeros_like(contexts)
-        behind[4] = 1
-        ids, sums, _ = _merged(np.concatenate([before, tokens]), np.hstack([contexts, behind]))
+        fields = np.zeros((FIELDS, 2 * len(counts)), np.int64)
+        for k, field in enumerate((counts, counts == 1, counts == 2, counts > 2)):
+            fields[k, : len(counts)] = field
+        fields[4, len(counts) :] = 1
+        ids, sums, _ = _merged(np.concatenate([before, tokens]), fields)
         return _word_rows(model.part(ids), ids, sums, np.concatenate([_times(counts), [len(counts)], np.zeros(7, np.int64)]))
 
     def word_part(key: tuple, rows: pa.Table) -> pa.Table:
