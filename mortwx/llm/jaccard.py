@@ -41,7 +41,7 @@ from mortwx.operators.joins import join_small
 # Counters in the shingle frequency table (one byte each where it is broadcast).
 CELL_BITS = 22
 # Shingles that one task holds for a region before the region is cut into blocks.
-REGION_SHINGLES = 1 << 22
+REGION_SHINGLES = 1 << 20
 # Pivots that a large region is joined against before it is cut.
 PIVOTS = 16
 # Members of a region whose sketches are compared with each other; larger regions keep all members.
@@ -156,7 +156,7 @@ def _with_partner(percent: int) -> Callable:
                     near &= exact[k] | exact[k + 1 : last]
                     possible[rows[k + 1 : last][near]] = True
                     possible[row] |= near.any()
-        return region.select(["region", "key", "n_shingles"]).filter(pa.array(possible))
+        return region.select(["region", "key", "n_shingles", "first_id"]).filter(pa.array(possible))
 
     return kept
 
@@ -297,17 +297,18 @@ def similar_groups(
     reach = near.withColumn("band", F.explode(F.array(band, band + 1)))
     partners = reach.groupBy("region", "band").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x != y").select("region", "band")
     near = reach.join(partners, ["region", "band"]).select("region", "key").distinct()
-    sketches = signed.where("set_id is not null").groupBy(F.xxhash64("set_id").alias("key")).agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    sketches = signed.where("set_id is not null").groupBy(F.xxhash64("set_id").alias("key")).agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"), F.min("doc_id").alias("first_id"))
     near = saved(near.join(near.groupBy("region").count(), "region").join(sketches, "key"))
-    small = near.where(F.col("count") <= REGION_SKETCHES).select("region", "key", "n_shingles", "sketch")
-    kept = small.groupBy("region").applyInArrow(_with_partner(percent), "region long, key long, n_shingles long")
-    near = kept.union(near.where(F.col("count") > REGION_SKETCHES).select("region", "key", "n_shingles"))
+    small = near.where(F.col("count") <= REGION_SKETCHES).select("region", "key", "n_shingles", "sketch", "first_id")
+    kept = small.groupBy("region").applyInArrow(_with_partner(percent), "region long, key long, n_shingles long, first_id long")
+    near = kept.union(near.where(F.col("count") > REGION_SKETCHES).select("region", "key", "n_shingles", "first_id"))
     near = saved(near)
     weights = near.groupBy("region").agg(F.sum("n_shingles").alias("weight"))
     near = near.join(weights, "region")
 
-    texts = docs.mapInArrow(_once(shingle_words), "key_set binary, text string").withColumn("key", F.xxhash64("key_set"))
-    members = join_small(texts, near, "key").select("region", "key", "n_shingles", "weight", "text")
+    # of all copies of a set, the text with the least id travels
+    texts = docs.mapInArrow(_once(shingle_words), "doc_id long, key_set binary, text string").withColumn("key", F.xxhash64("key_set"))
+    members = join_small(texts, near, "key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("region", "key", "n_shingles", "weight", "text")
     links = (
         members.where(F.col("weight") <= region_shingles).select("region", "text")
         .groupBy("region").applyInArrow(_region_links(shingle_words, percent), "a binary, b binary")
@@ -323,18 +324,20 @@ def similar_groups(
 
 
 def _once(size: int) -> Callable:
-    """Set key and text of each document; a task passes each set on once."""
+    """Id, set key and text of each document that has the least id of its set so far in the task."""
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed: set[bytes] = set()
+        passed: dict[bytes, float] = {}
         for batch in batches:
             rows, keys = [], []
+            ids = [math.inf if i is None else i for i in batch.column(0).to_pylist()]
             for first, values, bounds in shingle_sets(batch.column(1), size):
-                for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    if b > a and (key := set_key(values[a:b])) not in passed:
-                        passed.add(key)
-                        rows.append(first + k)
+                for k, (a, b) in enumerate(zip(bounds, bounds[1:]), first):
+                    if b > a and ((key := set_key(values[a:b])) not in passed or ids[k] < passed[key]):
+                        passed[key] = ids[k]
+                        rows.append(k)
                         keys.append(key)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), batch.column(1).take(pa.array(rows, pa.int64()))], ["key_set", "text"])
+            taken = batch.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([taken.column(0), pa.array(keys, pa.binary()), taken.column(1)], ["doc_id", "key_set", "text"])
 
     return once
