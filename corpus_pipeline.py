@@ -22,37 +22,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.without_toxic(docs, model)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``row`` with all columns of a document, its ``text``, and an ``id`` of its own.
-
-    Written, so that the ids hold in every pass; no column of ``docs`` can meet a helper's name.
-    """
-    return saved(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("id")))
-
-
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents of :func:`numbered` that ``ids`` does not name, with their own columns."""
+    """The documents whose ``id`` is not among ``ids``, from ``row`` with all their columns."""
     return docs.join(prove_small(saved(ids)), "id", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group linked by 80 per cent shared five-word shingles."""
-    docs = numbered(docs)
-    groups = jaccard.similar_groups(docs.select("id", "text"), shingle_words=5, percent=80, id_col="id")
+    # written, so that the numbers hold in every pass
+    docs = saved(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    groups = jaccard.similar_groups(docs.select("id", "row.text"), shingle_words=5, percent=80, id_col="id")
     return without(docs, groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     items = contamination.benchmark_questions(spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    docs = numbered(docs)
-    found = contamination.contaminated(docs.select("id", "text"), items, id_col="id")
+    docs = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("id"))
+    found = contamination.contaminated(docs.select("id", "row.text"), items, id_col="id")
     return without(docs, found.select(F.col("doc_id").alias("id")).distinct())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by its kind; the character count follows."""
-    found = personal.masked(personal.personal_spans(docs.select(F.struct("*").alias("row"), "text")))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
+    found = personal.masked(personal.personal_spans(docs.select(others, "text")))
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     return found.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
