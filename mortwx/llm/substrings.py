@@ -36,10 +36,10 @@ from mortwx.operators.joins import prove_small
 GRAM = 20
 # Size of the filters that keep lone phrases out, in bits: 16 MB each.
 FILTER_BITS = 27
-# Phrases of one trigger whose suffixes one task sorts; more are compared by distributed grouping.
-TRIGGER_PHRASES = 100_000
-# Phrases whose suffixes are sorted together.
-SORTED_PHRASES = 50_000
+# Suffixes of one trigger's phrases that one task sorts; more are compared by distributed grouping.
+TRIGGER_SUFFIXES = 600_000
+# Suffixes that are sorted together.
+SORTED_SUFFIXES = 300_000
 # Texts parsed at once, in bytes.
 SLICE_BYTES = 1 << 18
 # Exact copies that are told to all tasks; with more, the documents without them are written once.
@@ -200,15 +200,16 @@ def _suffix_order(span: int) -> Callable:
 
 
 def _span_rows(span: int) -> Callable:
-    """The spans of each phrase as rows, for triggers with too many phrases for one task."""
+    """The spans of each phrase as rows, for triggers with too many suffixes for one task."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for phrase, first, string in zip(*(c.to_pylist() for c in batch.columns)):
-                count = len(string) - span + 1
-                digests = [hashlib.blake2b(string[k : k + span], digest_size=16).digest() for k in range(count)]
-                columns = [pa.array([phrase] * count, pa.int64()), pa.array([first] * count, pa.int64()), pa.array(range(count), pa.int64()), pa.array(digests)]
-                yield pa.RecordBatch.from_arrays(columns, ["phrase", "first_id", "inner", "digest"])
+                for begin in range(0, len(string) - span + 1, SLICE_BYTES):
+                    inner = range(begin, min(begin + SLICE_BYTES, len(string) - span + 1))
+                    digests = [hashlib.blake2b(string[k : k + span], digest_size=16).digest() for k in inner]
+                    columns = [pa.array([phrase] * len(inner), pa.int64()), pa.array([first] * len(inner), pa.int64()), pa.array(inner, pa.int64()), pa.array(digests)]
+                    yield pa.RecordBatch.from_arrays(columns, ["phrase", "first_id", "inner", "digest"])
 
     return found
 
@@ -265,7 +266,7 @@ def _may_have(spans: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.mapInArrow(chosen(True), schema), keyed.mapInArrow(chosen(False), schema)
 
 
-def without_repeats(docs: DataFrame, span: int = 50, trigger_phrases: int = TRIGGER_PHRASES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, span: int = 50, trigger_suffixes: int = TRIGGER_SUFFIXES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs``.
 
     Removes each UTF-8 byte covered by a string of ``span`` bytes that also starts in a
@@ -283,20 +284,20 @@ def without_repeats(docs: DataFrame, span: int = 50, trigger_phrases: int = TRIG
     counted = named.mapInArrow(_triggers(span), "trigger long").groupBy("trigger").count()
     repeated = context.broadcast(_filter(counted.where("count > 1").select(F.shiftleft("trigger", 24))))
     places = saved(named.mapInArrow(_places(span, repeated), "doc_id long, version int, start long, number long, trigger long, phrase long"))
-    known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id")))
+    known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id"), F.first("number").alias("suffixes")))
 
-    rivals = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
+    rivals = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("rivals"), F.sum("suffixes").alias("in_all")).where("rivals > 1").drop("rivals")
     rivals = saved(known.join(rivals, "trigger"))
     wanted = context.broadcast(_filter(rivals.select("phrase")))
     strings = named.mapInArrow(_dictionary(span, wanted), "phrase long, string binary").groupBy("phrase").agg(F.first("string").alias("string"))
     strings = rivals.join(strings, "phrase")
-    groups = max(1, -(-rivals.count() // SORTED_PHRASES))
+    groups = (rivals.agg(F.sum("suffixes")).first()[0] or 0) // SORTED_SUFFIXES + 1
     partly = (
-        strings.where(F.col("rivals") <= trigger_phrases).groupBy(F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("group"))
+        strings.where(F.col("in_all") <= trigger_suffixes).groupBy(F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("group"))
         .applyInArrow(_suffix_order(span), "phrase long, inner long, spans long")
     )
-    if not rivals.where(F.col("rivals") > trigger_phrases).isEmpty():
-        rows = saved(strings.where(F.col("rivals") > trigger_phrases).select("phrase", "first_id", "string").mapInArrow(_span_rows(span), "phrase long, first_id long, inner long, digest binary"))
+    if not rivals.where(F.col("in_all") > trigger_suffixes).isEmpty():
+        rows = saved(strings.where(F.col("in_all") > trigger_suffixes).select("phrase", "first_id", "string").mapInArrow(_span_rows(span), "phrase long, first_id long, inner long, digest binary"))
         least = rows.groupBy("digest").agg(F.min("first_id").alias("least"))
         partly = partly.union(rows.join(least, "digest").where("least < first_id").select("phrase", "inner", F.lit(1).cast("long").alias("spans")))
 

@@ -42,11 +42,11 @@ def corpus(prose):
     return rows
 
 
-@pytest.mark.parametrize("trigger_phrases, span", [(100_000, 50), (2, 50), (100_000, 33)])
-def test_matches_all_spans(spark, prose, trigger_phrases, span):
+@pytest.mark.parametrize("trigger_suffixes, span", [(100_000, 50), (2, 50), (100_000, 33)])
+def test_matches_all_spans(spark, prose, trigger_suffixes, span):
     rows = corpus(prose)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, start int").repartition(3)
-    found = without_repeats(docs, span, trigger_phrases).collect()
+    found = without_repeats(docs, span, trigger_suffixes).collect()
     assert sorted(((*r[:5], bytes(r.kept)) for r in found), key=str) == expected(rows, span)
 
 
