@@ -37,9 +37,9 @@ GRAM = 20
 # Size of the filters that keep lone phrases out, in bits: 16 MB each.
 FILTER_BITS = 27
 # Suffixes of one trigger's phrases that one task sorts; more are compared by distributed grouping.
-TRIGGER_SUFFIXES = 600_000
+TRIGGER_SUFFIXES = 400_000
 # Suffixes that are sorted together.
-SORTED_SUFFIXES = 300_000
+SORTED_SUFFIXES = 100_000
 # Texts parsed at once, in bytes.
 SLICE_BYTES = 1 << 18
 # Exact copies that are told to all tasks; with more, the documents without them are written once.
