@@ -37,7 +37,7 @@ GRAM = 20
 # Size of the filters that keep lone phrases out, in bits: 16 MB each.
 FILTER_BITS = 27
 # Suffixes of one trigger's phrases that one task sorts; more are compared by distributed grouping.
-TRIGGER_SUFFIXES = 400_000
+TRIGGER_SUFFIXES = 200_000
 # Suffixes that are sorted together.
 SORTED_SUFFIXES = 100_000
 # Texts parsed at once, in bytes.
@@ -110,6 +110,17 @@ def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _may_match(rows: DataFrame, key: str, bits) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in a filter, so that a join moves less."""
+    place = rows.columns.index(key)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(bits.value, batch.column(place).to_numpy().view(np.uint64))))
+
+    return rows.mapInArrow(chosen, rows.schema)
+
+
 def _triggers(span: int) -> Callable:
     """Each trigger of a document once; the low bits, which the filter does not use, are dropped."""
 
@@ -199,26 +210,46 @@ def _suffix_order(span: int) -> Callable:
     return compared
 
 
-def _span_rows(span: int) -> Callable:
-    """The spans of each phrase as rows, for triggers with too many suffixes for one task."""
+def _span_rows(span: int, wanted=None) -> Callable:
+    """The spans of each phrase as rows with a digest of 128 bits; only those that ``wanted`` may hold, if given."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for phrase, first, string in zip(*(c.to_pylist() for c in batch.columns)):
                 for begin in range(0, len(string) - span + 1, SLICE_BYTES):
-                    inner = range(begin, min(begin + SLICE_BYTES, len(string) - span + 1))
-                    digests = [hashlib.blake2b(string[k : k + span], digest_size=16).digest() for k in inner]
-                    columns = [pa.array([phrase] * len(inner), pa.int64()), pa.array([first] * len(inner), pa.int64()), pa.array(inner, pa.int64()), pa.array(digests)]
-                    yield pa.RecordBatch.from_arrays(columns, ["phrase", "first_id", "inner", "digest"])
+                    inner = np.arange(begin, min(begin + SLICE_BYTES, len(string) - span + 1))
+                    digests = b"".join(hashlib.blake2b(string[k : k + span], digest_size=16).digest() for k in inner.tolist())
+                    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                    if wanted:
+                        keep = _passes(wanted.value, high.view(np.uint64))
+                        inner, high, low = inner[keep], high[keep], low[keep]
+                    columns = [np.full(len(inner), phrase), np.full(len(inner), first), inner, high, low]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["phrase", "first_id", "inner", "high", "low"])
 
     return found
 
 
-def _cut(span: int) -> Callable:
-    """Counts and hash of each text without its repeated spans."""
+def _compared_by_digest(strings: DataFrame, span: int) -> DataFrame:
+    """``phrase, inner, spans`` of the spans that a phrase with a lesser first document has.
+
+    For phrases whose trigger has more suffixes than one task should sort. Digests are computed
+    twice and kept nowhere: first to find those that repeat, then to place only these.
+    """
+    schema = "phrase long, first_id long, inner long, high long, low long"
+    ends = strings.mapInArrow(_span_rows(span), schema).groupBy("high", "low").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most"))
+    repeats = saved(ends.where("least < most").drop("most"))
+    wanted = strings.sparkSession.sparkContext.broadcast(_filter(repeats.select("high")))
+    rows = strings.mapInArrow(_span_rows(span, wanted), schema)
+    return rows.join(prove_small(repeats), ["high", "low"]).where("least < first_id").select("phrase", "inner", F.lit(1).cast("long").alias("spans"))
+
+
+def _cut(span: int, others=None) -> Callable:
+    """Counts and hash of each text without its repeated spans; texts whose key ``others`` may hold are left out."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if others:
+                batch = batch.filter(pa.array(~_passes(others.value, batch.column(3).to_numpy().view(np.uint64))))
             rows = []
             for text, known in zip(batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.zeros(0, np.uint8)
@@ -248,24 +279,6 @@ def _split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rest if known is not copies else saved(rest), docs.join(known, ["doc_id", "version"], "left_semi")
 
 
-def _may_have(spans: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` parted by a filter of fixed size: those that may have ``spans``, and those that have none."""
-    key = F.xxhash64("doc_id", "version")
-    bits = docs.sparkSession.sparkContext.broadcast(_filter(spans.select(key)))
-
-    def chosen(wanted: bool) -> Callable:
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                held = _passes(bits.value, batch.column(3).to_numpy().view(np.uint64))
-                yield batch.filter(pa.array(held == wanted)).select([0, 1, 2])
-
-        return choose
-
-    keyed = docs.select("doc_id", "version", "text", key.alias("key"))
-    schema = "doc_id long, version int, text string"
-    return keyed.mapInArrow(chosen(True), schema), keyed.mapInArrow(chosen(False), schema)
-
-
 def without_repeats(docs: DataFrame, span: int = 50, trigger_suffixes: int = TRIGGER_SUFFIXES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs``.
 
@@ -284,33 +297,39 @@ def without_repeats(docs: DataFrame, span: int = 50, trigger_suffixes: int = TRI
     counted = named.mapInArrow(_triggers(span), "trigger long").groupBy("trigger").count()
     repeated = context.broadcast(_filter(counted.where("count > 1").select(F.shiftleft("trigger", 24))))
     places = saved(named.mapInArrow(_places(span, repeated), "doc_id long, version int, start long, number long, trigger long, phrase long"))
-    known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id"), F.first("number").alias("suffixes")))
-
-    rivals = known.groupBy("trigger").agg(F.count(F.lit(1)).alias("rivals"), F.sum("suffixes").alias("in_all")).where("rivals > 1").drop("rivals")
-    rivals = saved(known.join(rivals, "trigger"))
-    wanted = context.broadcast(_filter(rivals.select("phrase")))
-    strings = named.mapInArrow(_dictionary(span, wanted), "phrase long, string binary").groupBy("phrase").agg(F.first("string").alias("string"))
-    strings = rivals.join(strings, "phrase")
-    groups = (rivals.agg(F.sum("suffixes")).first()[0] or 0) // SORTED_SUFFIXES + 1
+    known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("number").alias("suffixes")))
+
+    shared = saved(known.groupBy("trigger").agg(F.count(F.lit(1)).alias("rivals"), F.sum("suffixes").alias("in_all")).where("rivals > 1").drop("rivals"))
+    rivals = saved(_may_match(known.drop("last_id"), "trigger", context.broadcast(_filter(shared.select("trigger")))).join(shared, "trigger"))
+
+    def strings(chosen: DataFrame) -> DataFrame:
+        wanted = context.broadcast(_filter(chosen.select("phrase")))
+        found = named.mapInArrow(_dictionary(span, wanted), "phrase long, string binary").groupBy("phrase").agg(F.first("string").alias("string"))
+        return chosen.join(found, "phrase")
+
+    few, many = rivals.where(F.col("in_all") <= trigger_suffixes), rivals.where(F.col("in_all") > trigger_suffixes)
+    groups = (few.agg(F.sum("suffixes")).first()[0] or 0) // SORTED_SUFFIXES + 1
     partly = (
-        strings.where(F.col("in_all") <= trigger_suffixes).groupBy(F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("group"))
+        strings(few).groupBy(F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("group"))
         .applyInArrow(_suffix_order(span), "phrase long, inner long, spans long")
     )
-    if not rivals.where(F.col("in_all") > trigger_suffixes).isEmpty():
-        rows = saved(strings.where(F.col("in_all") > trigger_suffixes).select("phrase", "first_id", "string").mapInArrow(_span_rows(span), "phrase long, first_id long, inner long, digest binary"))
-        least = rows.groupBy("digest").agg(F.min("first_id").alias("least"))
-        partly = partly.union(rows.join(least, "digest").where("least < first_id").select("phrase", "inner", F.lit(1).cast("long").alias("spans")))
-
-    parts = partly.groupBy("phrase").agg(F.collect_list(F.struct("inner", "spans")).alias("parts"))
-    known = known.select("phrase", "first_id").join(parts, "phrase", "left")
-    met = places.join(known, "phrase").where("doc_id > first_id or parts is not null")
+    if not many.isEmpty():
+        partly = partly.union(_compared_by_digest(saved(strings(many).select("phrase", "first_id", "string")), span))
+
+    parts = saved(partly.groupBy("phrase").agg(F.collect_list(F.struct("inner", "spans")).alias("parts")))
+    losing = saved(known.where("last_id > first_id").select("phrase", "first_id").join(parts, "phrase", "full"))
+    met = _may_match(places.drop("trigger"), "phrase", context.broadcast(_filter(losing.select("phrase")))).join(losing, "phrase").where("doc_id > first_id or parts is not null")
     whole = F.array(F.struct("start", "number"))
     part = F.transform("parts", lambda p: F.struct((F.col("start") + p["inner"]).alias("start"), p["spans"].alias("number")))
     spans = met.select("doc_id", "version", F.explode(F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(part)).alias("span"))
     spans = saved(spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
-    changed, same = _may_have(spans, docs)
-    none = F.lit(None).cast(spans.schema["spans"].dataType)
+
+    # Only texts that may lose something travel; no task runs two Python steps, each of which would hold a worker.
+    key = F.xxhash64("doc_id", "version").alias("key")
+    bits = context.broadcast(_filter(spans.select(key)))
+    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
     everything = F.when(F.octet_length("text") >= span, F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.octet_length("text") - span + 1).cast("long").alias("number"))))
-    joined = changed.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
-    joined = joined.union(same.select("doc_id", "text", none)).union(copies.select("doc_id", "text", everything))
-    return joined.mapInArrow(_cut(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    changed = _may_match(docs.select("doc_id", "text", "version", key), "key", bits).join(spans, ["doc_id", "version"], "left")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    same = docs.select("doc_id", "text", none, key).mapInArrow(_cut(span, bits), schema)
+    return same.union(changed.select("doc_id", "text", "spans").mapInArrow(_cut(span), schema)).union(copies.select("doc_id", "text", everything).mapInArrow(_cut(span), schema))
