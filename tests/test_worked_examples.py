@@ -99,3 +99,53 @@ def test_yearly_summary_and_completeness(spark, weather):
 def test_country_means_skip_missing_measures(weather, nuts):
     january = climate.weather_monthly_by_country(weather, nuts).where("year = 2020 and month = 1")
     assert rows(january) == [("A", 2020, 1, 6.0, -3.0, 1.0, 5.5, 2.0, 2)]
+
+
+def test_weeks_without_a_count_are_missing(mortality):
+    # 2020 has 53 weeks, and its first one has a row but no number
+    missing = deaths.mortality_missing_weeks(mortality.where("nuts = 'QA111'"))
+    assert rows(missing, "year", "expected", "present", "missing") == [(2018, 52, 1, 51), (2019, 52, 1, 51), (2020, 53, 1, 52), (2022, 52, 1, 51)]
+
+
+def test_months_take_whole_weeks(spark, mortality):
+    bridge = spark.createDataFrame([(2019, 50, 12), (2020, 1, 1), (2020, 3, 1)], "year int, week int, month int")
+    assert rows(deaths.monthly_deaths_by_region(mortality.where("nuts like 'QA%'"), bridge)) == [
+        ("QA111", 2019, 12, 15, 1), ("QA111", 2020, 1, 30, 2), ("QA112", 2020, 1, 30, 1), ("QA113", 2020, 1, 2, 1)
+    ]
+
+
+def test_totals_over_sexes_ages_and_regions(mortality, nuts):
+    year = mortality.where("year = 2020")
+    assert rows(deaths.deaths_cube_sex_age(year), "sex", "age", "deaths", "rows") == [
+        ("F", "Y10-19", 2, 1), ("F", None, 2, 1), ("M", "Y10-19", 67, 4), ("M", None, 67, 4), (None, "Y10-19", 69, 5), (None, None, 69, 5)
+    ]
+    assert rows(deaths.deaths_rollup_hierarchy(year, nuts), "level", "code", "deaths", "rows") == [
+        (0, "", 62, 4), (2, "QA", 62, 4), (3, "QA1", 62, 4), (4, "QA11", 62, 4), (5, "QA111", 30, 2), (5, "QA112", 30, 1), (5, "QA113", 2, 1)
+    ]
+
+
+def test_periods_that_name_no_week(spark):
+    periods = [(1, 2020, 53), (1, 2019, 53), (1, 2020, 0), (1, None, 5), (2, 2020, None)]
+    assert rows(deaths.invalid_period_counts(spark.createDataFrame(periods, "file_id int, year int, week int"))) == [(1, 4, 1, 2), (2, 1, 1, 0)]
+
+
+def test_only_counts_of_several_files_are_revisions(spark):
+    cells = [(1, 1, 10), (2, 1, 12), (1, 2, 10), (1, 2, 11), (1, 3, None), (2, 3, 5)]
+    delivered = spark.createDataFrame([("QA111", "M", "Y10-19", 2020, w, f, n) for f, w, n in cells], "nuts string, sex string, age string, year int, week int, file_id int, number int")
+    assert rows(deaths.mortality_revisions(delivered), "week", "files", "values", "min_number", "max_number") == [(1, 2, 2, 10, 12), (3, 2, 1, 5, 5)]
+
+
+def test_repeated_weather_lines(spark):
+    lines = [
+        (1, 2020, 1, "QA111", 5.0, None, 1.0, None, None), (2, 2020, 1, "QA111", 5.0, None, 1.0, None, None),
+        (1, 2020, 2, "QA111", 5.0, None, 1.0, None, None), (1, 2020, 2, "QA111", 5.0, None, 1.0, None, 3.0),
+        (1, 2020, 3, "QA111", 5.0, None, 1.0, None, None),
+        (1, 2020, None, "QA111", 5.0, None, 1.0, None, None), (2, 2020, None, "QA111", 5.0, None, 1.0, None, None),
+    ]
+    repeated = climate.weather_duplicate_keys(spark.createDataFrame(lines, f"file_id int, year int, month int, nuts string, {MEASURES}"))
+    assert rows(repeated) == [(2020, 1, "QA111", 2, 2, False), (2020, 2, "QA111", 2, 1, True)]
+
+
+def test_steady_countries_have_equal_counts(spark):
+    coverage = spark.createDataFrame([("A", 2019, 12), ("A", 2020, 12), ("B", 2019, 12), ("B", 2020, 11), (None, 2020, 3)], "country_name string, year int, number_of_measurements long")
+    assert rows(climate.weather_count_stability(coverage)) == [("A", 2, 12, 12, True), ("B", 2, 11, 12, False), (None, 1, 3, 3, True)]
