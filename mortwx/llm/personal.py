@@ -31,6 +31,8 @@ KINDS = ("email", "ip", "card", "phone")
 SECRET_WORDS = "token key secret password passwd pwd apikey auth bearer credential iban passport account konto cuenta compte contraseña passwort clave"
 PLAIN_WORDS = "version page chapter section figure table model part issue volume isbn doi commit build release"
 _BEFORE = 32
+# Characters of the pieces in which a text is held for cutting parts out of it.
+_PAGE = 1024
 
 _SPANS = "array<struct<start:int,end:int,hit:string>>"
 
@@ -61,17 +63,78 @@ def _of_kind(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, what ``combine`` makes of it and all before it, from 0 on.
+
+    Appending copies what is there already, so the array is gone through in parts of about the
+    root of its length.
+    """
+
+    def scan(part: Column, first: Column) -> Column:
+        found = F.aggregate(part, F.array(first), lambda held, v: F.concat(held, F.array(combine(F.element_at(held, -1), v))))
+        return F.slice(found, 2, F.size(part))
+
+    def joined(parts: Column) -> Column:
+        totals = scan(F.transform(parts, lambda p: F.aggregate(p, F.lit(0), combine)), F.lit(0))
+        return _let(totals, lambda t: F.flatten(F.transform(parts, lambda p, k: scan(p, F.coalesce(F.get(t, k - 1), F.lit(0))))))
+
+    def parted(v: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(v))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(v), size), lambda k: F.slice(v, k, size))
+
+    return _let(values, lambda v: F.when(F.size(v) > 0, _let(parted(v), joined)).otherwise(F.array().cast("array<int>")))
+
+
+def _further(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _pages(text: Column) -> Column:
+    """The text in pieces of equal length, from which :func:`_cut` takes a part without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+
+
+def _cut(pages: Column, start: Column, end: Column) -> Column:
+    first = F.floor(start / _PAGE).cast("int")
+    near = F.array_join(F.slice(pages, first + 1, F.floor(end / _PAGE).cast("int") - first + 1), "")
+    return F.substring(near, start - first * _PAGE + 1, end - start)
+
+
 def _placed(text: Column, hits: Column, pattern: str) -> Column:
     """Start and end of each hit in code points: the lengths of what lies between them add up."""
-    pairs = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(hits)), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
 
-    def add(held: Column, x: Column) -> Column:
-        start = held["at"] + x["gap"]
-        end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.concat(held["found"], F.array(F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("hit")))).alias("found"))
+    def placed(hits: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        ends = _running(lengths, lambda total, length: total + length)
+        return F.zip_with(ends, hits, lambda end, hit: F.struct((end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("hit")))
+
+    return F.when(F.size(hits) > 0, _let(hits, placed)).otherwise(F.array().cast(_SPANS))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans``, which never overlap each other, that overlap none of ``others``."""
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, begin, add, lambda held: held["found"])).otherwise(F.array().cast(_SPANS))
+    def marks(found: Column, own: bool) -> Column:
+        hit = (lambda s: s["hit"]) if own else (lambda s: F.lit(""))
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), hit(s).alias("hit")))
+
+    def kept(order: Column) -> Column:
+        reach = _running(F.transform(order, lambda m: F.when(m["own"], 0).otherwise(m["end"])), _further)
+
+        def is_free(reach: Column) -> Callable[[Column, Column], Column]:
+            following = lambda k: F.get(order, k + 1)
+            return lambda m, k: m["own"] & (F.get(reach, k) <= m["start"]) & F.coalesce(following(k)["own"] | (following(k)["start"] >= m["end"]), F.lit(True))
+
+        return _let(reach, lambda r: F.filter(order, is_free(r)))
+
+    free = _let(F.sort_array(F.concat(marks(spans, True), marks(others, False))), kept)
+    free = F.transform(free, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["hit"].alias("hit")))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), free).otherwise(spans)
 
 
 # name -> vote of a labeler on a candidate: 1 for a secret, 0 against, NULL for no opinion
@@ -103,12 +166,15 @@ def _found(docs: DataFrame) -> DataFrame:
     base = F.concat(*[_of_kind(k, F.filter(F.col(f"_spans.{k}"), _valid(k))) for k in KINDS])
     docs = docs.select("*", base.alias("_base"))
 
-    def judged(s: Column) -> Column:
-        before = F.substring(text, F.greatest(F.lit(1), s["start"] - _BEFORE + 1), F.least(F.lit(_BEFORE), s["start"]))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), *[v.cast("int").alias(k) for k, v in _votes(s["hit"], before).items()])
+    def judged(pages: Column) -> Column:
+        def votes(s: Column, before: Column) -> Column:
+            return F.struct(s["start"].alias("start"), s["end"].alias("end"), *[v.cast("int").alias(k) for k, v in _votes(s["hit"], before).items()])
+
+        return F.transform(F.col("_free"), lambda s: _let(_cut(pages, F.greatest(F.lit(0), s["start"] - _BEFORE), s["start"]), lambda before: votes(s, before)))
 
-    free = F.filter(F.col("_spans.code"), lambda s: ~F.exists(F.col("_base"), lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
-    return docs.select("*", F.transform(free, judged).alias("_codes")).drop("_digits", "_hits", "_spans")
+    docs = docs.select("*", _apart(F.col("_spans.code"), F.col("_base")).alias("_free"))
+    pages = F.when(F.size("_free") > 0, _pages(text)).otherwise(none)
+    return docs.select("*", _let(pages, judged).alias("_codes")).drop("_digits", "_hits", "_spans", "_free")
 
 
 def fit_votes(patterns: list[tuple], counts: list[int], rounds: int = 50) -> tuple[np.ndarray, float]:
@@ -166,12 +232,14 @@ def masked(found: DataFrame, text_col: str = "text") -> DataFrame:
     """``found`` with each span of its text replaced by its kind in angle brackets, and without ``spans``."""
     text = F.col(text_col)
 
-    def put(held: Column, s: Column) -> Column:
-        gap = F.substring(text, held["at"] + 1, s["start"] - held["at"])
-        longer = F.struct(F.greatest(held["at"], s["end"]).alias("at"), held["done"].alias("done"))
-        return F.when(s["start"] < held["at"], longer).otherwise(F.struct(s["end"].alias("at"), F.concat(held["done"], gap, F.lit("<"), s["kind"], F.lit(">")).alias("done")))
+    def replaced(order: Column, reach: Column, pages: Column) -> Column:
+        def put(s: Column, k: Column) -> Column:
+            at = F.coalesce(F.get(reach, k - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.concat(_cut(pages, at, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(order, put), ""), _cut(pages, F.element_at(reach, -1), F.length(text)))
 
     order = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    whole = F.aggregate(order, start, put, lambda held: F.concat(held["done"], F.substring(text, held["at"] + 1, F.length(text))))
+    reach = lambda o: _running(F.transform(o, lambda s: s["end"]), _further)
+    whole = _let(order, lambda o: _let(reach(o), lambda r: _let(_pages(text), lambda pages: replaced(o, r, pages))))
     return found.withColumn(text_col, F.when(F.size("spans") > 0, whole).otherwise(text)).drop("spans")

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from mortwx.llm.personal import masked, personal_spans
 
 
@@ -50,3 +52,14 @@ def test_columns_named_like_helpers_survive(spark):
     row = ("1", "a", "b", "c", "d", "e", "f", "mail a@b.org")
     found = masked(personal_spans(spark.createDataFrame([row], names)))
     assert found.columns == names and tuple(found.first()) == (*row[:-1], "mail <email>")
+
+
+def test_many_hits_in_one_text(spark):
+    line = "x é a@b.org 10.0.0.1, code abcd1234efgh5678 "
+    text = line * 25_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_spans(docs)
+    found = spans.first().spans
+    assert [tuple(s) for s in found if s.kind != "secret"] == expected(text)
+    left = masked(spans.withColumn("spans", F.filter("spans", lambda s: s["kind"] != "secret"))).first().text
+    assert left == line.replace("a@b.org", "<email>").replace("10.0.0.1", "<ip>") * 25_000
