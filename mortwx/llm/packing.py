@@ -4,8 +4,9 @@ Documents longer than a sequence are cut into full sequences and one shorter fir
 The pieces are dealt into groups, and each group is packed best-fit decreasing. Dual-feasible
 functions bound from below how many sequences any packing of the group needs. A group that
 meets its bound is certified, and only its emptiest sequence is opened again; one with a gap
-opens all loosely filled ones. The pieces of opened sequences move on to fewer, mixed groups
-and are packed again, until one group is left.
+opens all loosely filled ones. The pieces of opened sequences are mixed into new groups, as
+many as their number asks for, and are packed again, until one group holds them all or
+another round saves no sequence.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from pyspark.sql import functions as F
 from mortwx.llm.storage import saved
 from mortwx.llm.tokens import encoded, tokenizer_file
 
-# Pieces that one task packs, and how many groups of a round meet in one of the next.
+# Pieces that one task packs.
 GROUP_PIECES = 50_000
-MERGED = 8
 # Sequences of a group with a gap are opened again when this share of them is free.
 LOOSE = 1 / 64
 
@@ -127,17 +127,19 @@ def pack(pieces: DataFrame, size: int, group_pieces: int = GROUP_PIECES) -> Data
     full = pieces.where(F.col("length") == size)
     done = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     left = pieces.where(F.col("length") < size)
-    groups = max(1, -(-left.count() // group_pieces))
-    turn = 0
+    count, before, turn = left.count(), None, 0
     while True:
+        groups = max(1, -(-count // group_pieces))
         group = F.pmod(F.xxhash64("row", "piece", F.lit(turn)), F.lit(groups))
         numbered = left.withColumn("group", group).withColumn("number", F.lit(turn << 56) + F.col("group") * (1 << 28))
         packed = saved(numbered.groupBy("group").applyInArrow(_packed(size, groups == 1), f"{PIECES}, sequence_id long, offset long, open boolean"))
+        first = F.col("offset") == 0  # one piece of each sequence
+        now = packed.agg(F.count_if(first).alias("used"), F.count_if("open").alias("count"), F.count_if(F.col("open") & first).alias("open")).first()
+        if not now["count"] or before is not None and now["used"] >= before:
+            return done.union(packed.drop("open"))
         done = done.union(packed.where("not open").drop("open"))
-        if groups == 1:
-            return done
         left = packed.where("open").drop("open", "sequence_id", "offset")
-        groups, turn = -(-groups // MERGED), turn + 1
+        count, before, turn = now["count"], now["open"], turn + 1
 
 
 def packed_documents(

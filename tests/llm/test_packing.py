@@ -6,7 +6,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from mortwx.llm import packing
 from mortwx.llm.lengths import context_totals, token_lengths
 from mortwx.llm.packing import best_fit, lower_bound, pack, packed_documents, sequences, token_pieces
 from mortwx.llm.tokens import CachedTokenizer, tokenizer_file
@@ -56,6 +58,31 @@ def test_every_token_is_placed_once(docs, group, spare):
     assert len(by_doc) == 83 and len(by_sequence) <= -(-sum(map(len, ids.values())) // size) + spare
 
 
+def test_no_group_outgrows_its_limit(spark, monkeypatch):
+    """Pieces of middling length leave room in every sequence, however often they are packed again."""
+    outgrown, calls = spark.sparkContext.accumulator(0), []
+    plain = packing._packed
+
+    def watched(size, last):
+        pack_group = plain(size, last)
+
+        def packed(group):
+            if len(group) > 1_500:
+                outgrown.add(1)
+            return pack_group(group)
+
+        calls.append(last)
+        return packed
+
+    monkeypatch.setattr(packing, "_packed", watched)
+    pieces = spark.range(20_000).selectExpr("id row", "id doc_id", "0 piece", "0L start", "400 + pmod(xxhash64(id), 601) length", "0L ids_crc32")
+    rows = packing.pack(pieces, 2048, 1_000).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("pieces")).collect()
+    assert sum(r.pieces for r in rows) == 20_000 and max(r.n for r in rows) <= 2048
+    assert outgrown.value == 0 and len(calls) > 1
+    lengths = np.array([r.length for r in pieces.collect()])
+    assert len(rows) <= 1.02 * len(best_fit(lengths, 2048)[2])
+
+
 def test_sequences_of_ids(docs):
     places = packed_documents(docs, size=512)
     found = {r.sequence_id: r.ids for r in sequences(docs, places).collect()}
