@@ -164,37 +164,57 @@ def _with_partner(percent: int) -> Callable:
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The component of each set, as the index of one member, under links of ``percent`` similarity.
 
-    Each turn takes a pivot outside the largest component and compares it with all members
-    of other components, but for those that the distances to earlier pivots exclude. Once
-    only members of one component are left, every pair of different components was seen.
+    The first pivots are compared with all members, which tells the distances by which the
+    triangle inequality excludes members later. A later pivot meets only members that hold
+    one of its rarest shingles, as every partner must. Members of one component are not
+    compared again, and those of the component that was largest after the first pivots need
+    no turn: whatever links to them had its own.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
-    labels, done = np.arange(count), np.zeros(count, bool)
+    starts = np.cumsum(sizes) - sizes
     values, local = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
+    holders = np.repeat(np.arange(count), sizes)[np.argsort(local, kind="stable")]
+    held = np.bincount(local, minlength=len(values))
+    first_holder = np.cumsum(held) - held
+    labels, groups = np.arange(count), [[k] for k in range(count)]
     mark = np.zeros(len(values), np.int64)
     reach = 1 - percent / 100 + 1e-9
     seen: list[np.ndarray] = []
-    while True:
-        largest = np.bincount(labels).argmax()
-        left = np.flatnonzero(~done & (labels != largest))
-        if not len(left):
-            return labels
-        pivot = left[0]
-        mark[local[starts[pivot] : starts[pivot + 1]]] = 1
-        near = ~done & (labels != labels[pivot])
-        for distances in seen:
-            near &= np.abs(distances - distances[pivot]) <= reach
-        done[pivot] = True
-        if near.any():
-            shared = np.add.reduceat(mark[local], starts[:-1])
-            union = sizes + sizes[pivot] - shared
-            if len(seen) < PIVOTS:
-                seen.append(1 - shared / union)
-            for other in np.unique(labels[near & (100 * shared >= percent * union)]):
-                labels[labels == other] = labels[pivot]
-        mark[local[starts[pivot] : starts[pivot + 1]]] = 0
+    main = None
+    for pivot in range(count):
+        if len(groups[labels[pivot]]) == count:
+            break
+        if len(seen) == PIVOTS and main is None:
+            main = np.bincount(labels).argmax()
+        if main is not None and labels[pivot] == labels[main]:
+            continue
+        own = local[starts[pivot] : starts[pivot] + sizes[pivot]]
+        if main is None:
+            near = np.arange(count)
+        else:
+            rarest = own[np.argsort(held[own], kind="stable")[: len(own) - -(-percent * len(own) // 100) + 1]]
+            near = np.unique(np.concatenate([holders[first_holder[v] : first_holder[v] + held[v]] for v in rarest]))
+            near = near[labels[near] != labels[pivot]]
+            for distances in seen:
+                near = near[np.abs(distances[near] - distances[pivot]) <= reach]
+            if not len(near):
+                continue
+        mark[own] = 1
+        begins = np.cumsum(sizes[near]) - sizes[near]
+        places = np.arange(sizes[near].sum()) + np.repeat(starts[near] - begins, sizes[near])
+        shared = np.add.reduceat(mark[local[places]], begins)
+        mark[own] = 0
+        union = sizes[near] + sizes[pivot] - shared
+        if main is None:
+            seen.append(1 - shared / union)
+        for other in np.unique(labels[near[100 * shared >= percent * union]]):
+            less, more = sorted((labels[pivot], other), key=lambda label: len(groups[label]))
+            if less != more:
+                labels[groups[less]] = more
+                groups[more] += groups[less]
+                groups[less] = []
+    return labels
 
 
 def _region_links(size: int, percent: int) -> Callable:

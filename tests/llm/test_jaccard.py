@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from mortwx.llm.jaccard import similar_groups
+from mortwx.llm.jaccard import link, similar_groups
 
 
 def expected(rows, size, percent):
@@ -59,3 +60,19 @@ def test_links_between_sets_of_very_different_size(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:515])), (3, " ".join(words[:300]))]
     found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=5, percent=40)
     assert sorted(map(tuple, found.collect())) == expected(rows, 5, 40) == [(1, 1030, 1), (2, 511, 1), (3, 296, 1)]
+
+
+def test_components_of_one_region():
+    rng = random.Random(8)
+    for _ in range(100):
+        cores = [set(rng.sample(range(60), rng.randrange(1, 30))) for _ in range(5)]
+        sets = [(rng.choice(cores) ^ set(rng.sample(range(80), rng.randrange(5)))) or {1} for _ in range(rng.randrange(1, 60))]
+        for percent in (50, 80, 100):
+            group = list(range(len(sets)))
+            for i, a in enumerate(sets):
+                for j in range(i):
+                    if 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                        group = [group[j] if g == group[i] else g for g in group]
+            found = link([np.array(sorted(s), np.uint64) for s in sets], percent).tolist()
+            assert len(set(zip(found, group))) == len(set(found)) == len(set(group))
+            assert all(found[label] == label for label in found)
