@@ -173,12 +173,12 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
-    values, local = np.unique(np.concatenate(sets), return_inverse=True)
-    holders = np.repeat(np.arange(count), sizes)[np.argsort(local, kind="stable")]
-    held = np.bincount(local, minlength=len(values))
-    first_holder = np.cumsum(held) - held
+    local = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    holders = np.repeat(np.arange(count, dtype=np.int32), sizes)[np.argsort(local, kind="stable")]
+    held = np.bincount(local).astype(np.int32)
+    first_holder = np.cumsum(held, dtype=np.int32) - held
     labels, groups = np.arange(count), [[k] for k in range(count)]
-    mark = np.zeros(len(values), np.int64)
+    mark = np.zeros(len(held), bool)
     reach = 1 - percent / 100 + 1e-9
     seen: list[np.ndarray] = []
     main = None
@@ -190,9 +190,8 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if main is not None and labels[pivot] == labels[main]:
             continue
         own = local[starts[pivot] : starts[pivot] + sizes[pivot]]
-        if main is None:
-            near = np.arange(count)
-        else:
+        near = np.arange(count)
+        if main is not None:
             rarest = own[np.argsort(held[own], kind="stable")[: len(own) - -(-percent * len(own) // 100) + 1]]
             near = np.unique(np.concatenate([holders[first_holder[v] : first_holder[v] + held[v]] for v in rarest]))
             near = near[labels[near] != labels[pivot]]
@@ -200,11 +199,12 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
                 near = near[np.abs(distances[near] - distances[pivot]) <= reach]
             if not len(near):
                 continue
-        mark[own] = 1
-        begins = np.cumsum(sizes[near]) - sizes[near]
-        places = np.arange(sizes[near].sum()) + np.repeat(starts[near] - begins, sizes[near])
-        shared = np.add.reduceat(mark[local[places]], begins)
-        mark[own] = 0
+        mark[own] = True
+        if main is None:
+            shared = np.add.reduceat(mark[local], starts, dtype=np.int64)
+        else:
+            shared = np.array([np.count_nonzero(mark[local[starts[k] : starts[k] + sizes[k]]]) for k in near])
+        mark[own] = False
         union = sizes[near] + sizes[pivot] - shared
         if main is None:
             seen.append(1 - shared / union)
