@@ -34,8 +34,12 @@ from mortwx.operators.joins import prove_small
 
 # Bytes hashed for a trigger; less than a span.
 GRAM = 20
+# Bits of a trigger that are not counted.
+LOW_BITS = np.uint64(24)
 # Size of the filters that keep lone phrases out, in bits: 16 MB each.
 FILTER_BITS = 27
+# Each value marks a bit for each of these. Triggers are least hashes, so their own high bits are mostly zeros.
+FILTER_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Suffixes of one trigger's phrases that one task sorts; more are compared by distributed grouping.
 TRIGGER_SUFFIXES = 200_000
 # Suffixes that are sorted together.
@@ -73,19 +77,20 @@ def phrases(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarra
     return text, begin - offsets[text], number, least[begin], words.run_hashes(prefixes, begin, begin + number + span - 1)
 
 
-def _slots(values: np.ndarray) -> np.ndarray:
-    return (values >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slots(values: np.ndarray, factor: int) -> np.ndarray:
+    return (values * np.uint64(factor) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each slot: whether one of ``keys`` (one column of hashes) may fall there."""
+    """A bit for each slot: whether one of ``keys`` (one column of hashes) falls there."""
     parts = 16
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
         for batch in batches:
             if batch.num_rows:
-                slots = np.unique(_slots(batch.column(0).to_numpy().view(np.uint64)))
+                values = batch.column(0).to_numpy().view(np.uint64)
+                slots = np.unique(np.concatenate([_slots(values, factor) for factor in FILTER_FACTORS]))
                 first = np.flatnonzero(np.diff(slots >> 3, prepend=-1))
                 held[slots[first] >> 3] |= np.bitwise_or.reduceat((128 >> (slots & 7)).astype(np.uint8), first)
         blobs = [zlib.compress(x.tobytes(), 1) for x in np.split(held, parts)]
@@ -106,8 +111,11 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slots = _slots(values)
-    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(values), bool)
+    for factor in FILTER_FACTORS:
+        slots = _slots(values, factor)
+        found &= (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+    return found
 
 
 def _may_match(rows: DataFrame, key: str, bits) -> DataFrame:
@@ -122,13 +130,13 @@ def _may_match(rows: DataFrame, key: str, bits) -> DataFrame:
 
 
 def _triggers(span: int) -> Callable:
-    """Each trigger of a document once; the low bits, which the filter does not use, are dropped."""
+    """Each trigger of a document once, without its low bits, so that fewer bytes travel."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in words.slices(batch.column(1), SLICE_BYTES):
                 text, _, _, trigger, _ = phrases(data, offsets, span)
-                trigger = trigger >> np.uint64(24)
+                trigger = trigger >> LOW_BITS
                 order = np.lexsort((trigger, text))
                 text, trigger = text[order], trigger[order]
                 once = np.ones(len(text), bool)
@@ -145,7 +153,7 @@ def _places(span: int, repeated) -> Callable:
         for batch in batches:
             for first, _, data, offsets in words.slices(batch.column(1), SLICE_BYTES):
                 text, start, number, trigger, phrase = phrases(data, offsets, span)
-                keep = _passes(repeated.value, trigger)
+                keep = _passes(repeated.value, trigger >> LOW_BITS)
                 rows = pa.array(first + text[keep])
                 columns = [batch.column(0).take(rows), batch.column(2).take(rows), *[pa.array(x[keep].view(np.int64)) for x in (start, number, trigger, phrase)]]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "start", "number", "trigger", "phrase"])
@@ -295,7 +303,7 @@ def without_repeats(docs: DataFrame, span: int = 50, trigger_suffixes: int = TRI
     named = docs.where("doc_id is not null")
 
     counted = named.mapInArrow(_triggers(span), "trigger long").groupBy("trigger").count()
-    repeated = context.broadcast(_filter(counted.where("count > 1").select(F.shiftleft("trigger", 24))))
+    repeated = context.broadcast(_filter(counted.where("count > 1").select("trigger")))
     places = saved(named.mapInArrow(_places(span, repeated), "doc_id long, version int, start long, number long, trigger long, phrase long"))
     known = saved(places.groupBy("phrase").agg(F.min("trigger").alias("trigger"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("number").alias("suffixes")))
 

@@ -3,8 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from mortwx.llm import substrings
 from mortwx.llm.substrings import without_repeats
 
 
@@ -52,3 +55,13 @@ def test_matches_all_spans(spark, prose, trigger_suffixes, span):
 
 def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_filters_hold_back_least_hashes(spark):
+    def least(seed):  # like triggers: the least of each 31 hashes
+        return np.random.default_rng(seed).integers(0, 1 << 64, (200_000, 31), np.uint64).min(1)
+
+    known, others = least(1), least(2)
+    bits = substrings._filter(spark.createDataFrame(pa.table({"trigger": known.view(np.int64)})))
+    assert substrings._passes(bits, known).all()
+    assert substrings._passes(bits, others).mean() < 0.001
