@@ -251,7 +251,8 @@ def search(blocks: DataFrame, tree: Tree, queries: DataFrame, same: bool, most:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor_id", "place", "vec_id", "score"])
 
     routes = queries.select("vec_id", "label", "vector", "low", "high").mapInArrow(routed, "leaf int, part int, q_ids binary, q_labels binary, q_vectors binary, q_low binary, q_high binary")
-    found = blocks.drop("low", "high").join(routes, ["leaf", "part"]).drop("leaf", "part").mapInArrow(scored, FOUND)
+    # routes hold a copy of a query for each leaf that it goes to, far more than Spark expects, so they must not be broadcast
+    found = blocks.drop("low", "high").join(routes.hint("merge"), ["leaf", "part"]).drop("leaf", "part").mapInArrow(scored, FOUND)
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 

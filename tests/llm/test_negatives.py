@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from mortwx.llm import negatives
+from plans import plan_text
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -61,3 +62,14 @@ def test_the_tree_rules_out_leaves_but_no_result():
     assert sum(map(len, reached)) < 0.5 * len(queries) * len(reached)
     for q, v in zip(*np.nonzero(scores >= 0.9 * high[:, None])):
         assert q in reached[leaves[v]]
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, rng.normal(size=4).tolist(), i % 3) for i in range(300)], "vec_id long, vector array<double>, label long")
+    tree = negatives.fit(table, 256)
+    blocks = negatives.index(table, tree, 256)
+    queries = spark.createDataFrame([(0, 0, negatives.pack(tree.sample[:1]), [float("-inf")], [float("inf")])], "vec_id long, label long, vector binary, low array<double>, high array<double>")
+    found = negatives.search(blocks, tree, queries, same=False, most=5)
+    assert found.count() == 5
+    assert "Broadcast" not in plan_text(found)
