@@ -181,10 +181,10 @@ def excess_mortality_waves(latest: DataFrame, nuts: DataFrame, least_weeks: int
     weekly = weekly.where(F.col("deaths").isNotNull())
 
     # what each week is compared with; a week 52 also stands in for the years' weeks 53
-    actual = weekly.select("*", week.alias("as_week"), F.when(week <= 52, F.col("deaths")).alias("usual"))
-    stand_in = weekly.where(week == 52).select("*", F.lit(53).alias("as_week"), F.col("deaths").alias("usual"))
+    as_weeks = F.when(week == 52, F.array(F.lit(52), F.lit(53))).otherwise(F.array(week))
+    compared = weekly.select("*", F.explode(as_weeks).alias("as_week"), F.when(week <= 52, F.col("deaths")).alias("usual"))
     prior = Window.partitionBy("country_name", "as_week").orderBy("year").rangeBetween(-baseline_years, -1)
-    weekly = actual.unionByName(stand_in).withColumn("baseline", F.avg("usual").over(prior))
+    weekly = compared.withColumn("baseline", F.avg("usual").over(prior))
     above = weekly.where((week == F.col("as_week")) & (F.col("deaths") > F.col("baseline")))
 
     # neighbouring weeks have neighbouring numbers, so a run keeps its distance to its row numbers

@@ -11,6 +11,7 @@ from mortwx.operators.calendar import week_month_bridge
 from mortwx.operators.keys import KeyViolation
 from mortwx.plans import facts, loads, recurring, revisions
 from mortwx.sinks.tables import Warehouse
+from plans import plan_text
 
 LATER = dt.datetime(2021, 1, 6)
 
@@ -128,3 +129,17 @@ def test_refreshed_facts_equal_those_built_anew(spark, raw, tmp_path):
     raw.landed_files = raw.landed_files.where(F.col("file_id") != 12)
     left = facts.store_facts(raw, refreshed, nuts, bridge, before=dt.datetime(2021, 1, 5, 12))
     assert {r["year"] for r in left.select("year").distinct().collect()} == {2014, 2015, 2016, 2017, 2019}
+
+
+def test_latest_counts_are_found_without_sorting(spark, raw):
+    """Made-up deliveries: the last file wins, with its greatest count, and a NULL count is the least."""
+    def delivery(file_id, week, number):
+        return file_id, "QA111", "M", "Y10-19", "W", [{"time_period": f"2015-{week:02}", "obs_value": number, "obs_status": None}]
+
+    files = [(21, "mortality", "a.xml", 1, dt.datetime(2021, 3, 1), None), (20, "mortality", "b.xml", 1, dt.datetime(2021, 3, 2), None)]
+    raw.landed_files = spark.createDataFrame(files, raw.landed_files.schema)
+    rows = [delivery(21, 1, "9"), delivery(20, 1, "-3"), delivery(20, 1, "-2147483648"), delivery(20, 1, None), delivery(21, 2, "5"), delivery(20, 2, None), delivery(21, 3, "2147483647")]
+    raw.death_series = spark.createDataFrame(rows, raw.death_series.schema)
+    latest = loads.mortality_latest_rows(raw, raw.files("mortality"))
+    assert {(r["week"], r["file_id"], r["number"]) for r in latest.collect()} == {(1, 20, -3), (2, 20, None), (3, 21, 2147483647)}
+    assert "SortAggregate" not in plan_text(latest)
