@@ -48,9 +48,11 @@ def strict_int(c: Column | str) -> Column:
     """Text that is exactly an integer (surrounding spaces allowed); else NULL.
 
     The checked cast accepts only an optional sign and ASCII digits, so
-    ``"12.7"``, ``"1e1"`` and ``"W07"`` give NULL.
+    ``"12.7"``, ``"1e1"`` and ``"W07"`` give NULL. A failing cast costs many times
+    a successful one, so text that starts with a letter is not cast at all.
     """
-    return F.trim(_col(c)).try_cast("int")
+    text = F.trim(_col(c))
+    return F.when(text < ":", text.try_cast("int"))  # signs, digits and spaces come before the colon
 
 
 def left_of_dash(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ ten age bands below.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,10 @@ def leaf_series(series: DataFrame) -> DataFrame:
     return series.where(is_leaf_sex() & is_leaf_age() & is_leaf_region())
 
 
-def series_of_files(death_series: DataFrame, files: DataFrame) -> DataFrame:
-    """Series rows of the given files (a relation of ``file_id``)."""
-    return death_series.join(files.select("file_id"), "file_id", "left_semi")
+def series_of_files(death_series: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+    """Series rows of the given files (a relation of ``file_id``), with the ``keep`` columns of
+    their file, which then must be listed once."""
+    return death_series.join(files.select("file_id", *keep), "file_id", "inner" if keep else "left_semi")
 
 
 def spread(df: DataFrame, reference: DataFrame) -> DataFrame:
@@ -77,6 +80,24 @@ def spread(df: DataFrame, reference: DataFrame) -> DataFrame:
     return df
 
 
+# Tasks that group the observations of one split of nested series, which can hold tens of millions.
+TASKS_PER_SPLIT = 16
+
+
+def together(series: DataFrame, reference: DataFrame, *by: str) -> DataFrame:
+    """Bring all series with equal ``by`` columns to one task, for groupings by these columns and
+    others such as the week.
+
+    Nested series take less room in a shuffle than their observations with all columns, and Spark
+    then groups the observations where they are. The number of tasks grows with the splits of
+    ``reference``, the scanned input, so that each can group its share in memory.
+    """
+    tasks = TASKS_PER_SPLIT * reference.rdd.getNumPartitions()
+    if tasks > int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return series.repartition(tasks, *by)
+    return series.repartition(*by)
+
+
 def observations(series: DataFrame, *keep: str) -> DataFrame:
     """One row per element of ``obs``; a NULL or empty array gives none.
 
@@ -94,11 +115,15 @@ def parse_observations(obs: DataFrame, *keep: str, accept_w_weeks: bool = False)
     integer after it; ``number`` is the value read as a decimal and truncated.
     ``accept_w_weeks`` also reads the ``2015-W07`` spelling, which the default
     rule leaves NULL.
+
+    The period is unpacked from an array of one struct. Spark would otherwise parse the text
+    again for each condition on ``year`` or ``week`` that a query adds.
     """
     week = period_week_lenient if accept_w_weeks else period_week
-    return obs.select(
-        period_year("time_period").alias("year"),
-        week("time_period").alias("week"),
+    period = F.struct(period_year("time_period").alias("year"), week("time_period").alias("week"))
+    return obs.select("geo", "sex", "age", "obs_value", *keep, F.inline(F.array(period))).select(
+        "year",
+        "week",
         F.col("geo").alias("nuts"),
         "sex",
         "age",
@@ -118,6 +143,8 @@ def mortality_rows(
     keep_status: bool = False,
     accept_w_weeks: bool = False,
     regions: DataFrame | None = None,
+    by_cell: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Leaf-level mortality rows: ``year, week, nuts, sex, age, number``.
 
@@ -128,18 +155,22 @@ def mortality_rows(
 
     ``regions`` (a relation with a ``nuts`` column) restricts the result
     before any observation is expanded: series outside the regions are
-    dropped whole.
+    dropped whole. ``by_cell`` prepares a grouping by region, sex, age band and week
+    (:func:`together`), and ``keep`` names columns of ``files`` to add.
     """
     series = death_series
     if files is not None:
-        series = series_of_files(series, files)
+        series = series_of_files(series, files, *keep)
     series = leaf_series(series)
     if regions is not None:
         series = series.join(regions.select(F.col("nuts").alias("geo")), "geo", "left_semi")
-    series = spread(series, death_series)
-    extra = (["file_id"] if keep_file else []) + (["obs_status"] if keep_status else [])
-    obs = observations(series, "geo", "sex", "age", *(["file_id"] if keep_file else []))
-    return parse_observations(obs, *extra, accept_w_weeks=accept_w_weeks)
+    kept = [*(["file_id"] if keep_file else []), *keep]
+    if by_cell:
+        series = together(series.select("geo", "sex", "age", *kept, "obs"), death_series, "geo", "sex", "age")
+    else:
+        series = spread(series, death_series)
+    obs = observations(series, "geo", "sex", "age", *kept)
+    return parse_observations(obs, *kept, *(["obs_status"] if keep_status else []), accept_w_weeks=accept_w_weeks)
 
 
 def quarantine_reason() -> Column:

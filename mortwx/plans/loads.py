@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -289,25 +289,41 @@ WEATHER_KEY = ["year", "month", "nuts"]
 WEATHER_MEASURES = [c for c in WEATHER_COLUMNS if c not in WEATHER_KEY]
 
 
+def file_places(landed_files: DataFrame) -> DataFrame:
+    """``file_id, landed_at, place``: the place of each file in landing order, from 1."""
+    # one row per file, few enough to be numbered by one task
+    order = Window.orderBy("landed_at", "file_id")
+    return landed_files.select("file_id", "landed_at", F.row_number().over(order).alias("place"))
+
+
+def ranked_count(place: str, number: str) -> Column:
+    """A death count and the place of its file as one whole number, the place in its high bits.
+
+    Spark keeps the greatest of those in a hash table, while it would sort all rows to find the
+    greatest struct.
+    """
+    count = F.coalesce(F.col(number).cast("long") + COUNT_OFFSET, F.lit(0))  # a NULL count is the least
+    return F.shiftleft(F.col(place).cast("long"), COUNT_BITS) + count
+
+
+def count_of(ranked: str) -> Column:
+    """The death count in a :func:`ranked_count`."""
+    count = F.col(ranked) % (1 << COUNT_BITS)
+    return F.when(count > 0, count - COUNT_OFFSET).cast("int")
+
+
 def mortality_latest_rows(raw: RawInputs, files: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Current death count per region, sex, age band and week in ``files``, with the landing
     time and file of the delivery it comes from; only of ``regions`` (``nuts``) when given.
-
-    The place of a file in landing order and the count are compared as one whole number, the place
-    in its high bits. Spark keeps the greatest of those in a hash table, while it would sort all
-    rows to find the greatest struct.
     """
-    rows = mortality_rows(raw.death_series, files, keep_file=True, regions=regions).where(
+    places = file_places(raw.landed_files)
+    placed = prove_small(places.join(files, "file_id", "left_semi"))
+    rows = mortality_rows(raw.death_series, placed, regions=regions, by_cell=True, keep=["place"]).where(
         F.col("year").isNotNull() & F.col("week").isNotNull()
     )
-    # one row per file, few enough to be numbered by one task
-    places = raw.landed_files.select("landed_at", "file_id", F.row_number().over(Window.orderBy("landed_at", "file_id")).alias("place"))
-    count = F.coalesce(F.col("number").cast("long") + COUNT_OFFSET, F.lit(0))  # a NULL count is the least
-    ranked = join_small(rows, places.select("file_id", "place"), "file_id").withColumn("ranked", F.shiftleft(F.col("place").cast("long"), COUNT_BITS) + count)
-    best = ranked.groupBy(*MORTALITY_KEY).agg(F.max("ranked").alias("best")).withColumn("place", F.shiftright("best", COUNT_BITS).cast("int"))
-    count = F.col("best") % (1 << COUNT_BITS)
-    number = F.when(count > 0, count - COUNT_OFFSET).cast("int").alias("number")
-    return join_small(best, places, "place").select(*MORTALITY_KEY, "landed_at", "file_id", number)
+    best = rows.groupBy(*MORTALITY_KEY).agg(F.max(ranked_count("place", "number")).alias("best"))
+    best = best.withColumn("place", F.shiftright("best", COUNT_BITS).cast("int"))
+    return join_small(best, places, "place").select(*MORTALITY_KEY, "landed_at", "file_id", count_of("best").alias("number"))
 
 
 def weather_latest_rows(raw: RawInputs, files: DataFrame) -> DataFrame:

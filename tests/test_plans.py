@@ -6,6 +6,7 @@ import os
 import pytest
 
 from mortwx import jobs
+from mortwx.plans.deaths import known_period
 from plans import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -45,3 +46,15 @@ def test_flagship_prunes_and_broadcasts(spark, folder):
 def test_aggregation_is_partial_before_the_shuffle(spark, folder):
     plan = plan_text(jobs.weekly_deaths_by_region(spark, folder))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_a_condition_on_the_period_does_not_parse_it_again(spark, folder):
+    rows = jobs.Landing(spark, folder).mortality
+    assert plan_text(rows.where(known_period())).count("instr(") == plan_text(rows).count("instr(")
+
+
+@pytest.mark.parametrize("name", ["weekly_deaths_current"])
+def test_current_counts_are_found_where_their_series_are(spark, folder, name):
+    plan = plan_text(getattr(jobs, name)(spark, folder))
+    assert "Exchange hashpartitioning(geo#" in plan and "SortAggregate" not in plan
+    assert not any("hashpartitioning(nuts#" in line and "age#" in line for line in plan.splitlines())
