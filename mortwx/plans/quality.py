@@ -66,8 +66,19 @@ def load_by_file(raw: RawInputs, warehouse: Warehouse) -> None:
     """Load mortality and weather with their ``file_id``, and note every row read on the way.
 
     One pass per input writes both: part ``read`` has an entry for each series or line, kept
-    or not, and part ``stored`` has the rows that the load derives.
+    or not, and part ``stored`` has the rows that the load derives. A task keeps a file open for
+    each of the two, as Spark would otherwise sort all rows by their part before the write.
     """
+    conf, writers = warehouse.spark.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, 2)
+    try:
+        _write_by_file(raw, warehouse)
+    finally:
+        conf.set(writers, before)
+
+
+def _write_by_file(raw: RawInputs, warehouse: Warehouse) -> None:
     series = series_of_files(raw.death_series, raw.files("mortality"))
     none = F.array().cast(series.schema["obs"].dataType)
     leaf = is_leaf_region("geo") & is_leaf_sex("sex") & is_leaf_age("age")

@@ -215,6 +215,14 @@ def test_reconciliation_shows_rows_that_a_table_lost(spark, raw, warehouse):
     assert all(after[f] == r for f, r in sound.items() if f != lost)
 
 
+def test_loading_by_file_sorts_nothing_and_restores_the_setting(spark, raw, warehouse, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(quality, "_write_by_file", lambda *_: seen.append(spark.conf.get(setting)))
+    quality.load_by_file(raw, warehouse)
+    assert seen == ["2"] and spark.conf.get(setting) == before
+
+
 def test_weeks_of_any_year(spark):
     years = spark.range(1, 4000).select(F.col("id").cast("int").alias("y"))
     told = F.weekofyear(F.make_date("y", F.lit(12), F.lit(28)))
