@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortwx.inputs import RawInputs
-from mortwx.operators.joins import join_small, prove_small, with_country
+from mortwx.operators.joins import prove_small, with_country
 from mortwx.operators.mortality import mortality_rows
 from mortwx.operators.selection import selected_files
 from mortwx.plans.deaths import known_period
-from mortwx.plans.loads import MORTALITY_KEY, mortality_latest_rows
+from mortwx.plans.loads import MORTALITY_KEY, count_of, file_places, mortality_latest_rows, ranked_count
 from mortwx.sinks.tables import Warehouse, ensure_checkpoint_dir
 
 
@@ -29,9 +29,10 @@ def deaths_as_known(raw: RawInputs, nuts: DataFrame) -> DataFrame:
     """
     files = selected_files(raw.landed_files, "mortality")
     files = files.select("file_id", "landed_at", F.add_months(F.trunc("landed_at", "month"), 1).alias("as_of"))
-    rows = mortality_rows(raw.death_series, raw.files("mortality"), keep_file=True).where(known_period())
-    rows = join_small(rows, files, "file_id")
-    latest = rows.groupBy(*MORTALITY_KEY, "as_of").agg(F.max(F.struct("landed_at", "file_id", "number"))["number"].alias("number"))
+    placed = prove_small(file_places(raw.landed_files).join(files.select("file_id", "as_of"), "file_id"))
+    rows = mortality_rows(raw.death_series, placed, by_cell=True, keep=["place", "as_of"]).where(known_period())
+    latest = rows.groupBy(*MORTALITY_KEY, "as_of").agg(F.max(ranked_count("place", "number")).alias("best"))
+    latest = latest.withColumn("number", count_of("best"))
 
     cell = Window.partitionBy(*MORTALITY_KEY).orderBy("as_of")
     before, first = F.lag("number").over(cell), F.row_number().over(cell) == 1

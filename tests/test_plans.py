@@ -53,7 +53,7 @@ def test_a_condition_on_the_period_does_not_parse_it_again(spark, folder):
     assert plan_text(rows.where(known_period())).count("instr(") == plan_text(rows).count("instr(")
 
 
-@pytest.mark.parametrize("name", ["weekly_deaths_current"])
+@pytest.mark.parametrize("name", ["weekly_deaths_current", "deaths_as_known"])
 def test_current_counts_are_found_where_their_series_are(spark, folder, name):
     plan = plan_text(getattr(jobs, name)(spark, folder))
     assert "Exchange hashpartitioning(geo#" in plan and "SortAggregate" not in plan
