@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortwx.functions.parsing import code_prefix, lenient_int, period_week, period_year
+from mortwx.functions.parsing import code_prefix
 from mortwx.inputs import RawInputs
 from mortwx.operators.joins import join_small
 from mortwx.operators.mortality import (
@@ -15,10 +15,11 @@ from mortwx.operators.mortality import (
     is_leaf_region,
     is_leaf_sex,
     mortality_rows,
+    observations,
     parse_observations,
     quarantine_reason,
     series_of_files,
-    spread,
+    together,
 )
 from mortwx.operators.selection import selected_files
 from mortwx.operators.weather import lines_of_files, parse_weather, unparsable_measure, weather_rows_loaded
@@ -132,31 +133,28 @@ def cube_total_consistency(raw: RawInputs) -> DataFrame:
     One scan and one expansion of the series serve both sides. Values are
     summed per own region, sex, age and week; an aggregate region's sum then
     goes to its own cell and a leaf's to the cells of its 2-, 3- and
-    4-character ancestors, where one more aggregation adds up each side. Both
-    aggregations are partial before their shuffle, and a region holding many
-    rows is spread over its sexes, ages and weeks. Columns: ``geo, sex, age, year, week,
-    reported, leaves, difference``.
+    4-character ancestors, where one more aggregation adds up each side. A
+    region and its ancestors share the first two characters, so one shuffle of
+    the series by these, sex and age serves both aggregations. Columns: ``geo,
+    sex, age, year, week, reported, leaves, difference``.
     """
     series = series_of_files(raw.death_series, raw.files("mortality"))
     series = series.where(is_leaf_sex("sex") & is_leaf_age("age") & F.length("geo").between(2, 5))
-    obs = spread(series, raw.death_series).select("geo", "sex", "age", F.inline("obs"))
-    cells = obs.select(
-        "geo", "sex", "age",
-        period_year("time_period").alias("year"),
-        period_week("time_period").alias("week"),
-        lenient_int("obs_value").alias("value"),
-    ).where(F.col("year").isNotNull() & F.col("week").isNotNull() & F.col("value").isNotNull())
+    series = series.select(code_prefix("geo", 2).alias("country"), "geo", "sex", "age", "obs")
+    series = together(series, raw.death_series, "country", "sex", "age")
+    cells = parse_observations(observations(series, "country", "geo", "sex", "age"), "country")
+    cells = cells.where(F.col("year").isNotNull() & F.col("week").isNotNull() & F.col("number").isNotNull())
     # sum per own region first, so the routing below expands one row per
     # region, sex, age and week rather than one per observation
-    own = cells.groupBy("geo", "sex", "age", "year", "week").agg(F.sum("value").alias("value"))
-    leaf = is_leaf_region("geo")
-    targets = F.when(leaf, F.array(*[code_prefix("geo", n) for n in (2, 3, 4)])).otherwise(F.array("geo"))
+    own = cells.groupBy("country", "nuts", "sex", "age", "year", "week").agg(F.sum("number").alias("value"))
+    leaf = is_leaf_region("nuts")
+    targets = F.when(leaf, F.array(*[code_prefix("nuts", n) for n in (2, 3, 4)])).otherwise(F.array("nuts"))
     routed = own.select(
-        F.explode(targets).alias("cell"), "sex", "age", "year", "week",
+        "country", F.explode(targets).alias("cell"), "sex", "age", "year", "week",
         F.when(~leaf, F.col("value")).alias("reported_part"),
         F.when(leaf, F.col("value")).alias("leaf_part"),
     )
-    per_cell = routed.groupBy("cell", "sex", "age", "year", "week").agg(
+    per_cell = routed.groupBy("country", "cell", "sex", "age", "year", "week").agg(
         F.sum("reported_part").alias("reported"), F.sum("leaf_part").alias("leaves")
     )
     leaves_sum = F.coalesce(F.col("leaves"), F.lit(0)).cast("long")
