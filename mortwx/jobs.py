@@ -353,7 +353,8 @@ def weather_duplicate_keys(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 
 def mortality_revisions(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    return deaths.mortality_revisions(Landing(spark, inputs_dir).mortality_with_files)
+    raw = Landing(spark, inputs_dir).raw
+    return deaths.mortality_revisions(mortality_rows(raw.death_series, raw.files("mortality"), keep_file=True, by_cell=True))
 
 
 def invalid_period_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -92,10 +92,7 @@ def together(series: DataFrame, reference: DataFrame, *by: str) -> DataFrame:
     then groups the observations where they are. The number of tasks grows with the splits of
     ``reference``, the scanned input, so that each can group its share in memory.
     """
-    tasks = TASKS_PER_SPLIT * reference.rdd.getNumPartitions()
-    if tasks > int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return series.repartition(tasks, *by)
-    return series.repartition(*by)
+    return series.repartition(TASKS_PER_SPLIT * reference.rdd.getNumPartitions(), *by)
 
 
 def observations(series: DataFrame, *keep: str) -> DataFrame:

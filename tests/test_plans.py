@@ -53,7 +53,7 @@ def test_a_condition_on_the_period_does_not_parse_it_again(spark, folder):
     assert plan_text(rows.where(known_period())).count("instr(") == plan_text(rows).count("instr(")
 
 
-@pytest.mark.parametrize("name, by", [("cube_total_consistency", "country")])
+@pytest.mark.parametrize("name, by", [("mortality_revisions", "geo"), ("cube_total_consistency", "country")])
 def test_series_are_shuffled_once_for_all_groupings_by_cell(spark, folder, name, by):
     plan = plan_text(getattr(jobs, name)(spark, folder))
     assert plan.count("Exchange hashpartitioning(") == plan.count(f"Exchange hashpartitioning({by}#") == 1
