@@ -351,9 +351,10 @@ def upsert_table(
     files = prove_small(files.select("file_id").checkpoint(eager=True))
     current = spark.read.parquet(path) if warehouse.exists(name) else None
     if current is None or not files.isEmpty():
-        updates = latest_rows(files).checkpoint(eager=True)
+        updates = latest_rows(files)
         merged = updates  # they have one row per key already
         if current is not None:
+            updates = updates.checkpoint(eager=True)
             current = current.where(F.col("year").isin([r["year"] for r in updates.select("year").distinct().collect()]))
             merged = merge_latest(current, updates, key, order, values).checkpoint(eager=True)
         merged.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
