@@ -17,6 +17,9 @@ from mortwx.operators.joins import prove_small, with_country
 DEFAULT_COUNTRY = "Nederland"
 DEFAULT_YEARS = (2015, 2019)
 
+# Beyond every year that the integer column can hold.
+NO_YEAR = 1 << 40
+
 REPORT_MEASURES = {
     "mean_maxT": "mean_maxt",
     "mean_minT": "mean_mint",
@@ -44,9 +47,14 @@ def mortality_coverage(mortality: DataFrame, nuts: DataFrame) -> DataFrame:
     Columns: ``country_name, earliest_year, last_year, number_of_measurements``.
     Every row counts, NULL years and repeated rows included.
     """
+    # a column without NULLs is aggregated several times as fast, so a missing year counts as one beyond all years
+    year = F.col("year").cast("long")
     per_region = mortality.groupBy("nuts").agg(
-        F.min("year").alias("lo"), F.max("year").alias("hi"), F.count(F.lit(1)).alias("n")
+        F.min(F.coalesce(year, F.lit(NO_YEAR))).alias("lo"),
+        F.max(F.coalesce(year, F.lit(-NO_YEAR))).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
     )
+    per_region = per_region.select("nuts", F.nullif("lo", F.lit(NO_YEAR)).alias("lo"), F.nullif("hi", F.lit(-NO_YEAR)).alias("hi"), "n")
     joined = with_country(per_region, nuts, "nuts", "left")
     return joined.groupBy("country_name").agg(
         F.min("lo").cast("int").alias("earliest_year"),

@@ -39,6 +39,12 @@ def test_mortality_coverage(tables):
     ]
 
 
+def test_mortality_coverage_counts_rows_without_a_year(spark):
+    mortality = spark.createDataFrame([("AA111", None), ("BB111", 2016), ("BB111", None), ("BB112", -5), ("BB112", 2**31 - 1)], "nuts string, year int")
+    nuts = spark.createDataFrame([("AA111", "A"), ("BB111", "B"), ("BB112", "C")], "nuts_code string, country_name string")
+    assert rows(reports.mortality_coverage(mortality, nuts)) == [("A", None, None, 1), ("B", 2016, 2016, 2), ("C", -5, 2**31 - 1, 2)]
+
+
 def test_deaths_beside_weather(tables):
     mortality, weather, nuts, bridge = tables
     got = rows(reports.deaths_weather_report(mortality, nuts, weather, bridge, "Nederland", (2015, 2019)))
