@@ -196,17 +196,20 @@ def parsed_series(pieces: DataFrame) -> DataFrame:
 
     A self-closing series ends at its start tag, any other at its end tag, however that is
     spaced; what follows in the piece belongs to no series.
+
+    The series is unpacked from an array of one struct. Spark would otherwise parse the XML again
+    for each condition on its attributes that a query adds.
     """
     empty = F.regexp_extract("piece", SELF_CLOSING_SERIES, 0)
     whole = F.concat(F.substring_index("piece", f"</{XML_ROW_TAG}", 1), F.lit(f"</{XML_ROW_TAG}>"))
-    parsed = pieces.select("file_id", F.from_xml(F.when(empty != "", empty).otherwise(whole), XML_SERIES, XML_OPTIONS).alias("s"))
-    return parsed.select(
+    series = F.from_xml(F.when(empty != "", empty).otherwise(whole), XML_SERIES, XML_OPTIONS)
+    return pieces.select("file_id", F.inline(F.array(series))).select(
         "file_id",
-        F.col("s._geo").alias("geo"),
-        F.col("s._sex").alias("sex"),
-        F.col("s._age").alias("age"),
-        F.col("s._freq").alias("freq"),
-        _observations(F.col("s").getField("data:Obs")).alias("obs"),
+        F.col("_geo").alias("geo"),
+        F.col("_sex").alias("sex"),
+        F.col("_age").alias("age"),
+        F.col("_freq").alias("freq"),
+        _observations(F.col("`data:Obs`")).alias("obs"),
     )
 
 
